@@ -7,6 +7,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from surgeline.config import ship_with_tasks
 
@@ -18,7 +19,7 @@ def fold_text(text: str | None) -> str | None:
     return None if text is None else unicodedata.normalize("NFC", text.strip().lower())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_user_id(ids: pd.Series) -> pd.Series:
     """The lookalike key of a user id: ``fold_text`` over a batch of ids."""
     return ids.map(fold_text)

@@ -2,20 +2,38 @@
 
 A streaming watermark is the running maximum of event time in arrival order.
 To audit it over a whole table without one task holding every record, the
-records are range-partitioned on the arrival order into slices of even size
-(range bounds are sampled, so a burst of arrivals is split too).  Each slice
-computes its own running maximum, and a small table with one row per slice
+records are cut into slices of consecutive arrival time.  Slice bounds are
+approximate quantiles of the first order column, computed once, so slices
+have about equal size (a burst of arrivals is split too) and every
+recomputation, after a lost executor say, puts a record in the same slice.
+Each slice computes its own running maximum; a table with one row per slice
 gives the maximum of all earlier slices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ARRIVAL_ORDER = ("broker_time", "topic_partition", "record_offset")
 
 
+def _sortable(records: DataFrame, column: str) -> Column:
+    kind = dict(records.dtypes)[column]
+    return F.unix_micros(F.col(column)) if kind.startswith("timestamp") else F.col(column).cast("long")
+
+
+def slice_of(records: DataFrame, column: str, slices: int) -> Column:
+    """Slice number (0 to ``slices - 1``) of each record by quantiles of ``column``."""
+    key = _sortable(records, column)
+    fractions = [i / slices for i in range(1, slices)]
+    found = records.agg(F.percentile_approx(key, fractions, 10_000)).first()[0] if fractions else None
+    bounds = sorted({b for b in (found or []) if b is not None})
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda bound: bound <= key))
+
+
 def prior_maximum(records: DataFrame, value: str, order: tuple[str, ...] = ARRIVAL_ORDER,
                   slices: int | None = None, out: str = "prior_max") -> DataFrame:
     """Add ``out``: the largest ``value`` among records earlier in ``order``.
@@ -28,32 +46,31 @@ def prior_maximum(records: DataFrame, value: str, order: tuple[str, ...] = ARRIV
     """
     spark = records.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = records.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = records.withColumn("_slice", slice_of(records, order[0], slices))
 
     before_in_slice = (Window.partitionBy("_slice").orderBy(*order)
                        .rowsBetween(Window.unboundedPreceding, -1))
-    running = ranged.withColumn("_in_slice", F.max(value).over(before_in_slice))
+    running = sliced.withColumn("_in_slice", F.max(value).over(before_in_slice))
 
-    per_slice = ranged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
+    per_slice = sliced.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
     # One row per slice, so this unpartitioned window is bounded by ``slices``.
     earlier = per_slice.select(
         "_slice",
         F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_earlier"))
-    keep = [c for c in records.columns]
-    return (running.join(F.broadcast(earlier), "_slice")
-            .select(*keep, F.greatest("_earlier", "_in_slice").alias(out)))
+    return (running.join(F.broadcast(earlier), "_slice", "left")
+            .select(*records.columns, F.greatest("_earlier", "_in_slice").alias(out)))
 
 
 def first_crossing(thresholds: DataFrame, crossings: DataFrame, at: str, value: str, out: str) -> DataFrame:
     """For each row of ``thresholds`` (column ``at``), the earliest crossing that reaches it.
 
     ``crossings`` holds the records that raised the running maximum (column
-    ``value``) with their arrival position columns; since the maximum only
-    grows, the first record whose running maximum reaches ``at`` is the
-    crossing with the smallest ``value >= at``.  This is an as-of lookup over
-    two sorted lists; both hold at most one row per distinct event second
-    (or surge), never one per record.
+    ``value``) with their other columns; since the maximum only grows, the
+    first record whose running maximum reaches ``at`` is the crossing with
+    the smallest ``value >= at``.  This is an as-of lookup over two sorted
+    lists; both hold at most one row per distinct event second (or surge),
+    never one per record.
     """
     probe = thresholds.select("*", F.col(at).alias("_pos"), F.lit(0).alias("_kind"))
     marks = crossings.select(F.col(value).alias("_pos"), F.lit(1).alias("_kind"),
