@@ -7,11 +7,3 @@ DataFrame.  Jobs that stream write under the session's shared folder
 (``spark.checkpoint.dir``) and return what they wrote, read back.
 """
 
-from pathlib import Path
-
-_HERE = Path(__file__).parent
-
-
-def sql_text(name: str) -> str:
-    """Reference SQL (DuckDB dialect) stored beside the plans as ``<name>.sql``."""
-    return (_HERE / f"{name}.sql").read_text()

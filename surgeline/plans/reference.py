@@ -219,3 +219,50 @@ FROM messages m CROSS JOIN (SELECT DISTINCT cluster_id, subscriber_id FROM fanou
 WEBHOOK_ENVELOPES = f"""{TOPIC_SURGES}, {_MESSAGES}
 SELECT m.emoji_type, m.window_start, m.value AS data, to_json({{'data': m.value}})::VARCHAR AS envelope
 FROM messages m WHERE EXISTS (SELECT 1 FROM fanout_routes WHERE calls_webhook)"""
+
+# Streamed in one delivery that its end closes, the stream jobs give the
+# batch results.
+PUBLISHED_SURGES = SURGE_ROUND_TRIP
+CONSOLE_TOTALS = f"{TOPIC_SURGES} SELECT count(*) AS \"rows\", coalesce(sum(\"count\"), 0) AS total FROM surges"
+CLUSTER_PUBLICATION = f"""{TOPIC_SURGES}, {_MESSAGES}
+SELECT c.cluster_topic, m.emoji_type, m.window_start, m.value
+FROM messages m CROSS JOIN (SELECT DISTINCT cluster_id, cluster_topic FROM fanout_routes) c"""
+SUBSCRIBER_RELAY = f"""{TOPIC_SURGES}, {_MESSAGES}
+SELECT r.subscriber_topic, r.cluster_id, r.subscriber_id, m.emoji_type, m.window_start, m.value
+FROM messages m CROSS JOIN (SELECT DISTINCT cluster_id, subscriber_id, subscriber_topic FROM fanout_routes) r"""
+PRINTED_FEEDS = f"""{TOPIC_SURGES}, {_MESSAGES}
+SELECT r.subscriber_topic, m.emoji_type, m.window_start,
+       'Subscriber ' || r.subscriber_id || ' received message: ' || m.value AS line
+FROM messages m CROSS JOIN (SELECT DISTINCT subscriber_id, subscriber_topic FROM fanout_routes) r"""
+PARTITIONED_FEEDS = f"""{TOPIC_SURGES}, {_MESSAGES}
+SELECT r.subscriber_topic AS topic, m.emoji_type, m.window_start, m.value
+FROM messages m CROSS JOIN (SELECT DISTINCT subscriber_topic FROM fanout_routes) r"""
+SUBSCRIPTION_FEED = f"""{TOPIC_SURGES}, {_MESSAGES}
+SELECT 'cluster3_subscriber3_topic' AS topic, value FROM messages"""
+FEED_CONSISTENCY = f"""{TOPIC_SURGES}
+SELECT DISTINCT subscriber_topic, (SELECT count(*) FROM surges) AS messages, 0::BIGINT AS missing,
+       0::BIGINT AS extra FROM fanout_routes"""
+END_TO_END_FEEDS = f"""WITH {REQUESTS_CTE}, surges AS (
+  SELECT category AS emoji_type, count(*) AS "count",
+         to_timestamp(floor(epoch(event_time) / 2) * 2) AS window_start,
+         to_timestamp(floor(epoch(event_time) / 2) * 2 + 2) AS window_end
+  FROM flagged WHERE registered AND event_time IS NOT NULL GROUP BY ALL HAVING count(*) > 220
+)
+SELECT r.subscriber_topic, s.emoji_type, s."count", s.window_start, s.window_end
+FROM surges s CROSS JOIN (SELECT DISTINCT subscriber_topic FROM fanout_routes) r"""
+
+# Two deliveries split at 19:30 broker time: after the first, the watermark
+# is its largest event time minus 2 s; second-delivery rows of windows that
+# end at or before it are dropped.
+_DELIVERED = f"""{timed_topic_cte()}, {_WINDOWED}, marked AS (
+  SELECT *, broker_time < TIMESTAMPTZ '2026-11-14 19:30:00+00' AS first_delivery FROM windowed
+), watermark AS (
+  SELECT max(epoch(event_time)) - 2 AS w FROM marked WHERE first_delivery
+), counted AS (
+  SELECT emoji_type, window_start, window_end, count(*) AS "count" FROM marked
+  WHERE first_delivery OR (SELECT w FROM watermark) IS NULL OR epoch(window_end) > (SELECT w FROM watermark)
+  GROUP BY ALL
+)"""
+LATE_DROPPED_COUNTS = f"WITH {_DELIVERED} SELECT * FROM counted"
+RESTARTED_SURGES = (f"WITH {_DELIVERED} SELECT emoji_type, \"count\", window_start, window_end "
+                    "FROM counted WHERE \"count\" > 220")
