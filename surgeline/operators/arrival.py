@@ -29,9 +29,15 @@ def slice_of(records: DataFrame, column: str, slices: int) -> Column:
     fractions = [i / slices for i in range(1, slices)]
     found = records.agg(F.percentile_approx(key, fractions, 10_000)).first()[0] if fractions else None
     bounds = sorted({b for b in (found or []) if b is not None})
-    if not bounds:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda bound: bound <= key))
+
+    def count_at_most(lo: int, hi: int) -> Column:
+        # How many of bounds[lo:hi] are <= key, as a balanced search tree.
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key < F.lit(bounds[mid]), count_at_most(lo, mid)).otherwise(count_at_most(mid + 1, hi))
+
+    return F.coalesce(count_at_most(0, len(bounds)), F.lit(0))
 
 
 def prior_maximum(records: DataFrame, value: str, order: tuple[str, ...] = ARRIVAL_ORDER,
