@@ -45,14 +45,16 @@ def is_json_object(text: Column | str) -> Column:
     return F.json_object_keys(_col(text)).isNotNull()
 
 
-def decode_event_struct(text: Column | str) -> Column:
-    """Parse event JSON with a fixed nullable three-field schema.
-
-    Missing fields and malformed input give nulls, never an error; extra fields
-    are ignored and JSON numbers come back as text (possibly respelled, e.g.
-    in exponent form).
+def decode_event_fields(text: Column | str) -> Column:
+    """Parse event JSON into the fixed, nullable string fields of ``EVENT_SCHEMA``.
+
+    Missing fields and malformed input (junk, arrays, scalars, truncated
+    text) give nulls, never an error; extra fields are ignored; a JSON number
+    comes back as its text.  Each document is parsed once for all three
+    fields, and the generator keeps filters on the fields from being pushed
+    below the parse (which would parse again per condition).
     """
-    return F.from_json(_col(text), EVENT_SCHEMA)
+    return F.json_tuple(_col(text), *EVENT_FIELDS).alias(*EVENT_FIELDS)
 
 
 def decode_events(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -62,8 +64,7 @@ def decode_events(messages: DataFrame, value: str = "value", keep: tuple[str, ..
     valid UTF-8 decode to null fields.
     """
     text = utf8_text(value) if dict(messages.dtypes)[value] == "binary" else F.col(value)
-    parsed = decode_event_struct(text)
-    return messages.select(*keep, *[parsed[f].alias(f) for f in EVENT_FIELDS])
+    return messages.select(*keep, decode_event_fields(text))
 
 
 def project_events(bodies: DataFrame, body: str = "body", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:

@@ -58,7 +58,8 @@ def prior_maximum(records: DataFrame, value: str, order: tuple[str, ...] = ARRIV
                        .rowsBetween(Window.unboundedPreceding, -1))
     running = sliced.withColumn("_in_slice", F.max(value).over(before_in_slice))
 
-    per_slice = sliced.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
+    # Aggregated from the windowed rows, so both branches share one shuffle.
+    per_slice = running.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
     # One row per slice, so this unpartitioned window is bounded by ``slices``.
     earlier = per_slice.select(
         "_slice",
@@ -82,6 +83,10 @@ def first_crossing(thresholds: DataFrame, crossings: DataFrame, at: str, value:
     marks = crossings.select(F.col(value).alias("_pos"), F.lit(1).alias("_kind"),
                              F.struct(*[c for c in crossings.columns if c != value]).alias("_mark"))
     stacked = probe.unionByName(marks, allowMissingColumns=True)
-    ahead = Window.orderBy("_pos", "_kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    found = stacked.withColumn(out, F.first("_mark", ignorenulls=True).over(ahead))
+    # Walk from the largest position down with a running frame (linear, where
+    # a frame to the unbounded end would rescan the tail for every row); at
+    # equal positions a crossing comes first, since reaching ``at`` suffices.
+    walked = Window.orderBy(F.col("_pos").desc(), F.col("_kind").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = stacked.withColumn(out, F.last("_mark", ignorenulls=True).over(walked))
     return found.where(F.col("_kind") == 0).drop("_pos", "_kind", "_mark")

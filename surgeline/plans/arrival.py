@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.config import SURGE_THRESHOLD, WINDOW_DURATION
+from surgeline.config import SURGE_THRESHOLD, WINDOW_DURATION, shared_folder
 from surgeline.operators.arrival import ARRIVAL_ORDER, first_crossing, prior_maximum
 from surgeline.operators.windows import surges
 from surgeline.sources.tables import read_table, timed_topic
@@ -19,10 +19,18 @@ DELAY_SECONDS = 2
 
 
 def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Decoded, timed topic records in a narrow projection, decoded once.
+
+    The plans read these rows several times (slice bounds, running maxima,
+    window counts); a reliable checkpoint in the shared folder keeps the JSON
+    decoding to one pass and lets a lost executor's work be re-read rather
+    than re-decoded.
+    """
+    shared_folder(spark)
     topic = read_table(spark, tables, "event_topic")
     timed = timed_topic(topic, keep=ARRIVAL_ORDER)
     return timed.select(*ARRIVAL_ORDER, "user_id", "emoji_type", "event_time",
-                        F.unix_seconds("event_time").alias("event_second"))
+                        F.unix_seconds("event_time").alias("event_second")).checkpoint(eager=True)
 
 
 def late_arrivals(spark: SparkSession, tables: str, delay_seconds: int = DELAY_SECONDS) -> DataFrame:

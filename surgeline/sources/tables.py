@@ -21,13 +21,26 @@ from surgeline.functions.codec import decode_events, readable_text
 from surgeline.functions.event_time import parse_event_time
 
 
+# Tables that grow with the traffic; the others are lookups or registries.
+EVENT_TABLES = frozenset({"ingest_requests", "event_topic"})
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one table."""
-    return spark.read.parquet(table_path(folder, name))
+    """Batch read of one table.
+
+    An event table stored in fewer splits than the cluster has cores (one
+    small file, one row group) is rebalanced so that decoding runs on every
+    core; a large table already has far more splits and is read as it is.
+    """
+    table = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if name in EVENT_TABLES and table.rdd.getNumPartitions() < cores:
+        table = table.repartition(cores)
+    return table
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
