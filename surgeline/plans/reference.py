@@ -1,11 +1,11 @@
 """Reference SQL (DuckDB dialect) for the plans whose result SQL can state.
 
 Each constant computes the same rows as the plan it is named after, over the
-tables registered as views under their own names.  Plans that echo a sent
-time text are left out: Spark respells JSON numbers (``1.7E9``) where DuckDB
-keeps the sent digits.  The common table expressions below decode records,
-take the event time and count windows exactly as the contracts of the
-pipeline describe.
+tables registered as views under their own names; the tests run both and
+compare.  Plans that echo a sent time text are left out, since DuckDB
+re-spells some JSON numbers (``9e+99`` becomes ``9e99``).  The common table
+expressions below decode records, take the event time and count windows
+with the pipeline's rules, written independently of the DataFrame code.
 """
 
 # Decode topic records: UTF-8, then a JSON object, else null fields; then the
@@ -116,6 +116,12 @@ THRESHOLD_SWEEP = f"""WITH {timed_topic_cte()}, {_WINDOWED}, {_COUNTS}
 SELECT CAST(t AS INTEGER) AS threshold, count(c."count") FILTER (WHERE c."count" > t) AS surges
 FROM (VALUES (100), (150), (200), (220), (250), (300), (400)) v(t), counts c GROUP BY t"""
 
+CATEGORY_MINUTE_SHARES = f"""WITH {timed_topic_cte()}, counts AS (
+  SELECT date_trunc('minute', event_time) AS minute_start, emoji_type, count(*) AS events
+  FROM timed WHERE event_time IS NOT NULL GROUP BY ALL
+)
+SELECT *, events / sum(events) OVER (PARTITION BY minute_start) AS share FROM counts"""
+
 _ARRIVALS = """arrivals AS (
   SELECT *, max(epoch(event_time)) OVER (ORDER BY broker_time, topic_partition, record_offset
                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max

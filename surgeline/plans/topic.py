@@ -161,6 +161,19 @@ def surge_drivers(spark: SparkSession, tables: str, threshold: int = SURGE_THRES
                     F.col("_top.user_id").alias("top_user"), (-F.col("_top.neg_rows")).alias("top_rows")))
 
 
+def category_minute_shares(spark: SparkSession, tables: str) -> DataFrame:
+    """Per minute of event time, each category's events and share of the minute's events.
+
+    Counts are aggregated per minute and category first; the share divides by
+    the minute total over that small table (one row per minute and category).
+    """
+    timed = timed_topic(_topic(spark, tables)).where(F.col("event_time").isNotNull())
+    counts = (timed.groupBy(F.date_trunc("minute", "event_time").alias("minute_start"), "emoji_type")
+              .agg(F.count(F.lit(1)).alias("events")))
+    minute = Window.partitionBy("minute_start")
+    return counts.withColumn("share", F.col("events") / F.sum("events").over(minute))
+
+
 def threshold_sweep(spark: SparkSession, tables: str, thresholds: tuple[int, ...] = SWEEP_THRESHOLDS) -> DataFrame:
     """How many surges each candidate threshold gives, in one pass over the counts."""
     counts = category_window_counts(spark, tables)

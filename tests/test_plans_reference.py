@@ -19,6 +19,7 @@ PAIRS = {
     "surge_episode_table": (topic.surge_episode_table, R.SURGE_EPISODE_TABLE),
     "surge_drivers": (topic.surge_drivers, R.SURGE_DRIVERS),
     "threshold_sweep": (topic.threshold_sweep, R.THRESHOLD_SWEEP),
+    "category_minute_shares": (topic.category_minute_shares, R.CATEGORY_MINUTE_SHARES),
     "quarantined_records": (topic.quarantined_records, R.QUARANTINED_RECORDS),
     "late_arrivals": (arrival.late_arrivals, R.LATE_ARRIVALS),
     "publication_delay": (arrival.publication_delay, R.PUBLICATION_DELAY),
