@@ -139,7 +139,7 @@ def cluster_publication(spark: SparkSession, tables: str) -> DataFrame:
 def subscriber_relay(spark: SparkSession, tables: str) -> DataFrame:
     """The relay jobs: each cluster message copied to its three subscriber topics."""
     paths, _ = _broadcast(spark, tables)
-    feeds = bc.with_result_fields(spark.read.parquet(paths["subscribers"]))
+    feeds = bc.with_result_fields(bc.read_subscriber_feeds(spark, paths["subscribers"], paths["cluster_ids"]))
     return feeds.select(F.col("topic").alias("subscriber_topic"), "cluster_id", "subscriber_id",
                         "emoji_type", "window_start", "value")
 
@@ -219,9 +219,10 @@ def webhook_deliveries(spark: SparkSession, tables: str, send: Callable[[str], i
     ``surgeline.streaming.broadcast.HttpEndpoint``).
     """
     paths, routes = _broadcast(spark, tables)
-    hook = routes.where(F.col("calls_webhook")).select("subscriber_topic").distinct()
-    feed = bc.read_messages(spark, paths["subscribers"], bc.SUBSCRIBER_FEED_SCHEMA) \
-        .join(F.broadcast(hook), F.col("topic") == F.col("subscriber_topic"), "left_semi")
+    hook = routes.where(F.col("calls_webhook")).select("cluster_id", "subscriber_topic").distinct()
+    (cluster_id, topic), = [(r.cluster_id, r.subscriber_topic) for r in hook.toLocalIterator()]
+    feed = bc.read_messages(spark, f"{paths['subscribers']}/cluster_id={cluster_id}", bc.SUBSCRIBER_FEED_SCHEMA) \
+        .where(F.col("topic") == F.lit(topic))
     work = paths["checkpoints"].rsplit("/", 1)[0]
     query = bc.start_webhook_subscriber(feed, send, f"{work}/webhook", f"{work}/checkpoints/webhook")
     runner.await_done(query)

@@ -47,7 +47,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     """Read one table as a file stream; every existing file is new data.
 
     A table stored as a single file is streamed from its folder with a file
-    name filter, since a file stream needs a folder.
+    name filter, since a file stream needs a folder.  As in ``read_table``,
+    an event table stored in fewer splits than there are cores is rebalanced
+    so that each micro-batch decodes on every core.
     """
     path = table_path(folder, name)
     batch = spark.read.parquet(path)
@@ -57,8 +59,13 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if single_file:
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(path)
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    else:
+        stream = reader.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if name in EVENT_TABLES and batch.rdd.getNumPartitions() < cores:
+        stream = stream.repartition(cores)
+    return stream
 
 
 def stream_folder(spark: SparkSession, path: str, schema) -> DataFrame:

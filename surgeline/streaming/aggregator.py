@@ -115,12 +115,12 @@ def run_aggregator(spark: SparkSession, topic_stream: DataFrame, work: str,
     """Run the aggregator over the topic until all data is published.
 
     One entry point starts both queries: the publisher and, optionally, the
-    running view.  With ``close_at_end`` an end-of-stream marker is added to
-    the control folder first, so every window closes and is published.
-    Returns the folders it wrote.
+    running view (console sink, update mode, untruncated).  With
+    ``close_at_end`` an end-of-stream marker is added to the control folder
+    first, so every window closes and is published.  Returns the folders it
+    wrote.
     """
-    paths = {"results": f"{work}/results", "control": f"{work}/control",
-             "view": f"{work}/running_view", "checkpoints": f"{work}/checkpoints"}
+    paths = {"results": f"{work}/results", "control": f"{work}/control", "checkpoints": f"{work}/checkpoints"}
     if close_at_end:
         runner.write_end_marker(spark, paths["control"])
     else:
@@ -130,9 +130,8 @@ def run_aggregator(spark: SparkSession, topic_stream: DataFrame, work: str,
                                 f"{paths['checkpoints']}/publisher", trigger)
     queries = [publisher]
     if running_view:
-        queries.append(start_running_view(topic_surge_stream(topic_stream, control, settings),
-                                          paths["view"], f"{paths['checkpoints']}/view", trigger,
-                                          show=False))
+        queries.append(start_console(topic_surge_stream(topic_stream, control, settings),
+                                     f"{paths['checkpoints']}/view", trigger))
     for query in queries:
         if trigger is None:
             runner.await_done(query)

@@ -34,7 +34,7 @@ ship_with_tasks(sys.modules[__name__])
 
 MESSAGE_SCHEMA = "key string, value string"
 CLUSTER_FEED_SCHEMA = "value string, cluster_id int, topic string"
-SUBSCRIBER_FEED_SCHEMA = "value string, cluster_id int, subscriber_id int, topic string"
+SUBSCRIBER_FEED_SCHEMA = "value string, subscriber_id int, topic string"
 DELIVERY_SCHEMA = "data string, envelope string, status int, delivered boolean, error string"
 
 
@@ -55,7 +55,8 @@ def start_relay(cluster_messages: DataFrame, routes: DataFrame, subscriber_feeds
                 trigger: str | None = None) -> StreamingQuery:
     """Copy each cluster message unchanged to that cluster's subscriber topics."""
     copies = fan_out_subscribers(cluster_messages.select("value", "cluster_id", "topic"), routes)
-    writer = copies.writeStream.format("parquet").partitionBy("topic").option("path", subscriber_feeds)
+    writer = (copies.select("value", "subscriber_id", "topic").writeStream.format("parquet")
+              .partitionBy("topic").option("path", subscriber_feeds))
     return runner.start(writer, checkpoint, trigger)
 
 
@@ -140,24 +141,53 @@ def envelope_text(data: str) -> str:
     return json.dumps({"data": data}, separators=(",", ":"), ensure_ascii=False)
 
 
+def read_subscriber_feeds(spark: SparkSession, folder: str, clusters: list[int]) -> DataFrame:
+    """All subscriber feeds written by the per-cluster relays (batch)."""
+    parts = [spark.read.schema(SUBSCRIBER_FEED_SCHEMA).parquet(f"{folder}/cluster_id={c}")
+             .withColumn("cluster_id", F.lit(c).cast("int")) for c in clusters]
+    feeds = parts[0]
+    for part in parts[1:]:
+        feeds = feeds.unionByName(part)
+    return feeds
+
+
 def run_broadcast(spark: SparkSession, results: str, routes: DataFrame, work: str,
                   trigger: str | None = None, print_feeds: bool = True) -> dict:
-    """Run publisher, relays and subscribers over a surge message folder."""
+    """Run the publisher, one relay per cluster and, optionally, one printer per subscriber.
+
+    Each relay reads only its cluster's feed (a pruned partition of the
+    cluster folder) and writes its own subscriber folder; the routing table
+    is configuration, so listing its clusters and subscribers on the driver
+    only decides which queries to start.
+    """
     paths = {"clusters": f"{work}/cluster_feeds", "subscribers": f"{work}/subscriber_feeds",
              "printed": f"{work}/printed", "checkpoints": f"{work}/checkpoints"}
     publisher = start_publisher(read_messages(spark, results), routes, paths["clusters"],
                                 f"{paths['checkpoints']}/publisher", trigger)
     _finish(publisher, trigger)
-    relay = start_relay(read_messages(spark, paths["clusters"], CLUSTER_FEED_SCHEMA), routes,
-                        paths["subscribers"], f"{paths['checkpoints']}/relay", trigger)
-    _finish(relay, trigger)
+    clusters = sorted({(r.cluster_id, r.cluster_topic) for r in
+                       routes.select("cluster_id", "cluster_topic").distinct().toLocalIterator()})
+    relays = []
+    for cluster_id, cluster_topic in clusters:
+        feed = read_messages(spark, paths["clusters"], CLUSTER_FEED_SCHEMA).where(
+            F.col("topic") == F.lit(cluster_topic))
+        relays.append(start_relay(feed, routes.where(F.col("cluster_id") == F.lit(cluster_id)),
+                                  f"{paths['subscribers']}/cluster_id={cluster_id}",
+                                  f"{paths['checkpoints']}/relay-{cluster_id}", trigger))
+    for relay in relays:
+        _finish(relay, trigger)
+    paths["cluster_ids"] = [c for c, _ in clusters]
     if print_feeds:
-        feeds = read_messages(spark, paths["subscribers"], SUBSCRIBER_FEED_SCHEMA)
-        for row in routes.select("subscriber_topic").distinct().toLocalIterator():
-            topic = row.subscriber_topic
-            feed = feeds.where(F.col("topic") == F.lit(topic))
-            _finish(start_subscriber(feed, f"{paths['printed']}/topic={topic}",
-                                     f"{paths['checkpoints']}/print-{topic}", trigger), trigger)
+        subscribers = sorted({(r.cluster_id, r.subscriber_topic) for r in
+                              routes.select("cluster_id", "subscriber_topic").distinct().toLocalIterator()})
+        printers = []
+        for cluster_id, topic in subscribers:
+            feed = read_messages(spark, f"{paths['subscribers']}/cluster_id={cluster_id}",
+                                 SUBSCRIBER_FEED_SCHEMA).where(F.col("topic") == F.lit(topic))
+            printers.append(start_subscriber(feed, f"{paths['printed']}/topic={topic}",
+                                             f"{paths['checkpoints']}/print-{topic}", trigger))
+        for printer in printers:
+            _finish(printer, trigger)
     return paths
 
 

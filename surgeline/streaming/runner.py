@@ -33,13 +33,25 @@ def control_stream(spark: SparkSession, control: str) -> DataFrame:
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
-          query_name: str | None = None) -> StreamingQuery:
-    """Start a query on its own checkpoint; ``trigger=None`` means availableNow."""
+          query_name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query on its own checkpoint; ``trigger=None`` means availableNow.
+
+    A stateful query keeps its state in as many partitions as shuffles had
+    when it first started, fixed by the checkpoint from then on.  They are
+    set here, once, to ``state_partitions`` (default: the cluster's cores),
+    rather than inherited from whatever the session holds.
+    """
+    spark = SparkSession.active()
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def await_done(query: StreamingQuery, timeout: float = 900.0) -> StreamingQuery:
@@ -73,6 +85,5 @@ def drain_and_stop(query: StreamingQuery, timeout: float = 900.0, poll: float =
             query.stop()
             raise TimeoutError("streaming query did not pass the end-of-stream marker")
         time.sleep(poll)
-    query.processAllAvailable()
     query.stop()
     return query
