@@ -69,24 +69,38 @@ def prior_maximum(records: DataFrame, value: str, order: tuple[str, ...] = ARRIV
             .select(*records.columns, F.greatest("_earlier", "_in_slice").alias(out)))
 
 
-def first_crossing(thresholds: DataFrame, crossings: DataFrame, at: str, value: str, out: str) -> DataFrame:
+def first_crossing(thresholds: DataFrame, crossings: DataFrame, at: str, value: str, out: str,
+                   bucket: int = 3600) -> DataFrame:
     """For each row of ``thresholds`` (column ``at``), the earliest crossing that reaches it.
 
     ``crossings`` holds the records that raised the running maximum (column
     ``value``) with their other columns; since the maximum only grows, the
     first record whose running maximum reaches ``at`` is the crossing with
-    the smallest ``value >= at``.  This is an as-of lookup over two sorted
-    lists; both hold at most one row per distinct event second (or surge),
-    never one per record.
+    the smallest ``value >= at``.  The as-of lookup is split by buckets of
+    ``bucket`` positions: within a bucket a running frame finds the next
+    crossing; past it, a table with one row per bucket gives the first
+    crossing of the next bucket that has one.
     """
-    probe = thresholds.select("*", F.col(at).alias("_pos"), F.lit(0).alias("_kind"))
-    marks = crossings.select(F.col(value).alias("_pos"), F.lit(1).alias("_kind"),
-                             F.struct(*[c for c in crossings.columns if c != value]).alias("_mark"))
+    def bucket_of(c: str) -> Column:
+        return F.floor(F.col(c) / F.lit(bucket))
+
+    probe = thresholds.select("*", F.col(at).alias("_pos"), F.lit(0).alias("_kind"), bucket_of(at).alias("_b"))
+    payload = F.struct(*[c for c in crossings.columns if c != value])
+    marks = crossings.select(F.col(value).alias("_pos"), F.lit(1).alias("_kind"), payload.alias("_mark"),
+                             bucket_of(value).alias("_b"))
     stacked = probe.unionByName(marks, allowMissingColumns=True)
-    # Walk from the largest position down with a running frame (linear, where
-    # a frame to the unbounded end would rescan the tail for every row); at
-    # equal positions a crossing comes first, since reaching ``at`` suffices.
-    walked = Window.orderBy(F.col("_pos").desc(), F.col("_kind").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    found = stacked.withColumn(out, F.last("_mark", ignorenulls=True).over(walked))
-    return found.where(F.col("_kind") == 0).drop("_pos", "_kind", "_mark")
+    # Walk each bucket from its largest position down with a running frame
+    # (linear); at equal positions a crossing comes first, since reaching
+    # ``at`` is enough.
+    walked = (Window.partitionBy("_b").orderBy(F.col("_pos").desc(), F.col("_kind").desc())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_bucket = stacked.withColumn("_here", F.last("_mark", ignorenulls=True).over(walked)).where(F.col("_kind") == 0)
+
+    # First crossing of each bucket, then of any later bucket: one row per
+    # bucket that holds a threshold or a crossing.
+    firsts = marks.groupBy("_b").agg(F.min_by("_mark", "_pos").alias("_first"))
+    buckets = probe.select("_b").distinct().join(firsts, "_b", "full")
+    later = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    onward = buckets.select("_b", F.last("_first", ignorenulls=True).over(later).alias("_next"))
+    found = in_bucket.join(onward, "_b", "left")
+    return found.withColumn(out, F.coalesce("_here", "_next")).drop("_pos", "_kind", "_mark", "_b", "_here", "_next")

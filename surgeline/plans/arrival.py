@@ -60,9 +60,11 @@ def publication_delay(spark: SparkSession, tables: str, delay_seconds: int = DEL
     # Records that raised the running maximum: at most one per event second.
     raised = seen.where(F.col("event_second").isNotNull()
                         & (F.col("prior_max").isNull() | (F.col("event_second") > F.col("prior_max"))))
-    crossings = raised.select(F.col("event_second").alias("reached"), "broker_time")
+    # Both sides of the lookup are small (one row per crossing or surge) and
+    # read twice by it; checkpointing them keeps the scans above to one pass.
+    crossings = raised.select(F.col("event_second").alias("reached"), "broker_time").checkpoint(eager=True)
     found = surges(arrivals, threshold).withColumn(
-        "_needed", F.unix_seconds("window_end") + F.lit(delay_seconds))
+        "_needed", F.unix_seconds("window_end") + F.lit(delay_seconds)).checkpoint(eager=True)
     closed = first_crossing(found, crossings, at="_needed", value="reached", out="_closing")
     closed_at = F.col("_closing.broker_time")
     delay = (F.unix_micros(closed_at) - F.unix_micros(F.col("window_end"))) / F.lit(1_000_000.0)

@@ -42,3 +42,15 @@ def test_first_crossing_is_an_asof_lookup(spark):
     found = first_crossing(thresholds, crossings, at="need", value="reached", out="hit")
     got = {r.id: (r.hit.at if r.hit else None) for r in found.collect()}
     assert got == {1: "y", 2: "y", 3: "z", 4: None}
+
+
+def test_first_crossing_across_buckets(spark):
+    rng = random.Random(3)
+    reached = sorted(rng.sample(range(0, 5000), 60))
+    needs = [rng.randint(-10, 5200) for _ in range(200)]
+    thresholds = spark.createDataFrame(list(enumerate(needs)), "id int, need long")
+    crossings = spark.createDataFrame([(r, f"m{r}") for r in reached], "reached long, at string")
+    found = first_crossing(thresholds, crossings, at="need", value="reached", out="hit", bucket=97)
+    got = {r.id: (r.hit.at if r.hit else None) for r in found.collect()}
+    want = {i: next((f"m{r}" for r in reached if r >= n), None) for i, n in enumerate(needs)}
+    assert got == want
