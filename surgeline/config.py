@@ -87,6 +87,23 @@ def shared_folder(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` once to a reliable checkpoint in the shared folder and read it from there.
+
+    Cuts the lineage, so later reads (and a lost executor's retries) use the
+    written rows instead of recomputing them.  The rows are held while they
+    are written, so the input is computed once, not once per checkpoint job.
+    """
+    from pyspark import StorageLevel
+
+    shared_folder(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
+
+
 def work_area(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from surgeline.config import SURGE_THRESHOLD, WINDOW_DURATION, shared_folder
+from surgeline.config import SURGE_THRESHOLD, WINDOW_DURATION, materialize
 from surgeline.operators.arrival import ARRIVAL_ORDER, first_crossing, prior_maximum
 from surgeline.operators.windows import surges
 from surgeline.sources.tables import read_table, timed_topic
@@ -26,11 +26,10 @@ def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
     decoding to one pass and lets a lost executor's work be re-read rather
     than re-decoded.
     """
-    shared_folder(spark)
     topic = read_table(spark, tables, "event_topic")
     timed = timed_topic(topic, keep=ARRIVAL_ORDER)
-    return timed.select(*ARRIVAL_ORDER, "user_id", "emoji_type", "event_time",
-                        F.unix_seconds("event_time").alias("event_second")).checkpoint(eager=True)
+    return materialize(timed.select(*ARRIVAL_ORDER, "user_id", "emoji_type", "event_time",
+                                    F.unix_seconds("event_time").alias("event_second")))
 
 
 def late_arrivals(spark: SparkSession, tables: str, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
@@ -62,9 +61,9 @@ def publication_delay(spark: SparkSession, tables: str, delay_seconds: int = DEL
                         & (F.col("prior_max").isNull() | (F.col("event_second") > F.col("prior_max"))))
     # Both sides of the lookup are small (one row per crossing or surge) and
     # read twice by it; checkpointing them keeps the scans above to one pass.
-    crossings = raised.select(F.col("event_second").alias("reached"), "broker_time").checkpoint(eager=True)
-    found = surges(arrivals, threshold).withColumn(
-        "_needed", F.unix_seconds("window_end") + F.lit(delay_seconds)).checkpoint(eager=True)
+    crossings = materialize(raised.select(F.col("event_second").alias("reached"), "broker_time"))
+    found = materialize(surges(arrivals, threshold).withColumn(
+        "_needed", F.unix_seconds("window_end") + F.lit(delay_seconds)))
     closed = first_crossing(found, crossings, at="_needed", value="reached", out="_closing")
     closed_at = F.col("_closing.broker_time")
     delay = (F.unix_micros(closed_at) - F.unix_micros(F.col("window_end"))) / F.lit(1_000_000.0)
