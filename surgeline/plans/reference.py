@@ -98,7 +98,7 @@ SELECT emoji_type, min(window_start) AS episode_start, max(window_end) AS episod
        sum("count") AS total, max("count") AS peak
 FROM runs GROUP BY emoji_type, run"""
 
-SURGE_DRIVERS = f"""{TOPIC_SURGES}, per_user AS (
+SURGE_CONTRIBUTORS = f"""{TOPIC_SURGES}, per_user AS (
   SELECT emoji_type, window_start, user_id, count(*) AS n FROM windowed GROUP BY ALL
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY emoji_type, window_start

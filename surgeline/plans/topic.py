@@ -141,7 +141,7 @@ def surge_episode_table(spark: SparkSession, tables: str, window_seconds: int =
             .drop("_run"))
 
 
-def surge_drivers(spark: SparkSession, tables: str, threshold: int = SURGE_THRESHOLD) -> DataFrame:
+def surge_contributor_table(spark: SparkSession, tables: str, threshold: int = SURGE_THRESHOLD) -> DataFrame:
     """Distinct users of each surge and its top user with their row count.
 
     Ties for the top go to the smallest user id (code point order).  Counts

@@ -40,7 +40,8 @@ def test_classifying_twice_makes_everything_unknown(spark, categories):
 
 @pytest.fixture(scope="module")
 def users(spark):
-    # Registry with a repeated row and an upper-case twin that is another user.
+    # Made-up registry (ids and passwords invented for the test) with a
+    # repeated row and an upper-case twin that is another user.
     return spark.createDataFrame([("user1", "p"), ("user1", "p"), ("User2", None)], "user_id string, password string")
 
 

@@ -6,6 +6,7 @@ from surgeline.functions import codec
 
 
 def test_decode_junk_gives_null_fields(spark):
+    # Malformed bodies made up for the test.
     bodies = ['{bad', '[1]', 'null', '', '﻿{}', '["happy"]', 'ping', None,
               '{"user_id": "u", "emoji_type": "x", "timestamp": 1.5, "count": 7, "extra": true}']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id int, body string")
@@ -17,6 +18,7 @@ def test_decode_junk_gives_null_fields(spark):
 
 
 def test_binary_values_that_are_not_utf8_decode_to_nulls(spark):
+    # Deliberately corrupted bytes, made up for the test.
     values = [bytearray(b'\xff\xfe{}'), bytearray(b'{"user_id": "f\xff", "emoji_type": "happy"}'),
               bytearray('{"user_id": "zoë", "emoji_type": "happy"}'.encode())]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value binary")

@@ -17,7 +17,7 @@ PAIRS = {
     "largest_surges": (topic.largest_surges, R.LARGEST_SURGES),
     "category_summary": (topic.category_summary, R.CATEGORY_SUMMARY),
     "surge_episode_table": (topic.surge_episode_table, R.SURGE_EPISODE_TABLE),
-    "surge_drivers": (topic.surge_drivers, R.SURGE_DRIVERS),
+    "surge_contributor_table": (topic.surge_contributor_table, R.SURGE_CONTRIBUTORS),
     "threshold_sweep": (topic.threshold_sweep, R.THRESHOLD_SWEEP),
     "category_minute_shares": (topic.category_minute_shares, R.CATEGORY_MINUTE_SHARES),
     "quarantined_records": (topic.quarantined_records, R.QUARANTINED_RECORDS),
