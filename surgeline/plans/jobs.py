@@ -219,16 +219,23 @@ def webhook_deliveries(spark: SparkSession, tables: str, send: Callable[[str], i
     ``surgeline.streaming.broadcast.HttpEndpoint``).
     """
     paths, routes = _broadcast(spark, tables)
-    hook = routes.where(F.col("calls_webhook")).select("cluster_id", "subscriber_topic").distinct()
-    (cluster_id, topic), = [(r.cluster_id, r.subscriber_topic) for r in hook.toLocalIterator()]
-    feed = bc.read_messages(spark, f"{paths['subscribers']}/cluster_id={cluster_id}", bc.SUBSCRIBER_FEED_SCHEMA) \
-        .where(F.col("topic") == F.lit(topic))
-    work = paths["checkpoints"].rsplit("/", 1)[0]
-    query = bc.start_webhook_subscriber(feed, send, f"{work}/webhook", f"{work}/checkpoints/webhook")
-    runner.await_done(query)
-    statuses = spark.read.parquet(f"{work}/webhook")
-    return bc.with_result_fields(statuses.withColumn("value", F.col("data"))).select(
-        "emoji_type", "window_start", "envelope", "status", "delivered", "error")
+    hooked = routes.where(F.col("calls_webhook")).select("cluster_id", "subscriber_topic").distinct()
+    # The routing table is configuration: listing it decides which queries start.
+    feeds = sorted({(r.cluster_id, r.subscriber_topic) for r in hooked.toLocalIterator()})
+    queries = []
+    for cluster_id, topic in feeds:
+        feed = bc.read_messages(spark, f"{paths['subscribers']}/cluster_id={cluster_id}",
+                                bc.SUBSCRIBER_FEED_SCHEMA).where(F.col("topic") == F.lit(topic))
+        queries.append(bc.start_webhook_subscriber(feed, send, f"{paths['webhook']}/topic={topic}",
+                                                   f"{paths['checkpoints']}/webhook-{topic}"))
+    for query in queries:
+        runner.await_done(query)
+    columns = ("emoji_type", "window_start", "envelope", "status", "delivered", "error")
+    if not feeds:
+        return spark.createDataFrame([], "emoji_type string, window_start timestamp, envelope string, "
+                                         "status int, delivered boolean, error string")
+    statuses = spark.read.parquet(paths["webhook"])
+    return bc.with_result_fields(statuses.withColumn("value", F.col("data"))).select(*columns)
 
 
 def staged_surges(spark: SparkSession, source: str, work: str, close_at_end: bool) -> DataFrame:

@@ -161,7 +161,7 @@ def run_broadcast(spark: SparkSession, results: str, routes: DataFrame, work: st
     only decides which queries to start.
     """
     paths = {"clusters": f"{work}/cluster_feeds", "subscribers": f"{work}/subscriber_feeds",
-             "printed": f"{work}/printed", "checkpoints": f"{work}/checkpoints"}
+             "printed": f"{work}/printed", "webhook": f"{work}/webhook", "checkpoints": f"{work}/checkpoints"}
     publisher = start_publisher(read_messages(spark, results), routes, paths["clusters"],
                                 f"{paths['checkpoints']}/publisher", trigger)
     _finish(publisher, trigger)
