@@ -64,8 +64,8 @@ SURGE_ROUND_TRIP = f"{TOPIC_SURGES} SELECT emoji_type, \"count\", window_start,
 
 _RESULT_JSON = """'{"emoji_type":' || coalesce(to_json(emoji_type)::VARCHAR, 'null')
       || ',"count":' || "count"
-      || ',"window_start":"' || strftime(window_start, '%Y-%m-%dT%H:%M:%S.%gZ')
-      || '","window_end":"' || strftime(window_end, '%Y-%m-%dT%H:%M:%S.%gZ') || '"}'"""
+      || ',"window_start":"' || strftime(window_start AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ')
+      || '","window_end":"' || strftime(window_end AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%gZ') || '"}'"""
 
 SURGE_MESSAGES = f"{TOPIC_SURGES} SELECT emoji_type AS key, {_RESULT_JSON} AS value FROM surges"
 
