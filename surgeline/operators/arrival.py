@@ -65,6 +65,7 @@ def prior_maximum(records: DataFrame, value: str, order: tuple[str, ...] = ARRIV
         "_slice",
         F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_earlier"))
+    # ``earlier`` has one row per slice: its size is bounded by ``slices``.
     return (running.join(F.broadcast(earlier), "_slice", "left")
             .select(*records.columns, F.greatest("_earlier", "_in_slice").alias(out)))
 

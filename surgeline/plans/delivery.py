@@ -56,7 +56,7 @@ def webhook_envelopes(spark: SparkSession, tables: str) -> DataFrame:
     routes = _routes(spark, tables)
     hook = routes.where(F.col("calls_webhook"))
     feed = _subscriber_copies(spark, tables, routes).join(
-        F.broadcast(hook.select("cluster_id", "subscriber_id")), ["cluster_id", "subscriber_id"], "left_semi")
+        broadcast_if_small(hook.select("cluster_id", "subscriber_id")), ["cluster_id", "subscriber_id"], "left_semi")
     return webhook_envelope(feed, keep=("emoji_type", "window_start"))
 
 
