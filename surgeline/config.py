@@ -87,21 +87,18 @@ def shared_folder(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
-def materialize(df):
-    """Write ``df`` once to a reliable checkpoint in the shared folder and read it from there.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
-    Cuts the lineage, so later reads (and a lost executor's retries) use the
-    written rows instead of recomputing them.  The rows are held while they
-    are written, so the input is computed once, not once per checkpoint job.
+    Cuts the lineage: later reads, and a lost executor's retries, use the
+    written rows instead of recomputing them (decoding JSON is the costly
+    step this saves).  Parquet keeps the copy compressed and columnar, so
+    each later reader fetches only the columns it uses.
     """
-    from pyspark import StorageLevel
-
-    shared_folder(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    spark = df.sparkSession
+    path = work_area(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def work_area(spark: SparkSession, name: str) -> str:

@@ -24,7 +24,7 @@ def _sortable(records: DataFrame, column: str) -> Column:
 
 
 def slice_of(records: DataFrame, column: str, slices: int) -> Column:
-    """Slice number (0 to ``slices - 1``) of each record by quantiles of ``column``."""
+    """Slice number (0 to ``slices - 1``) by quantiles of ``column`` sampled from ``records``."""
     key = _sortable(records, column)
     fractions = [i / slices for i in range(1, slices)]
     found = records.agg(F.percentile_approx(key, fractions, 10_000)).first()[0] if fractions else None
@@ -41,18 +41,22 @@ def slice_of(records: DataFrame, column: str, slices: int) -> Column:
 
 
 def prior_maximum(records: DataFrame, value: str, order: tuple[str, ...] = ARRIVAL_ORDER,
-                  slices: int | None = None, out: str = "prior_max") -> DataFrame:
+                  slices: int | None = None, out: str = "prior_max",
+                  bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the largest ``value`` among records earlier in ``order``.
 
     Nulls in ``value`` are ignored and the first record gets null.  Records
     tied on the whole order are taken in some order among themselves; where
     ties are exact copies (a topic record read twice) this cannot change a
     lateness or first-crossing decision, since a copy never raises the
-    maximum above its own value.
+    maximum above its own value.  Slice bounds are sampled from
+    ``bounds_from`` (default: ``records``); pass the raw table when
+    ``records`` is expensive to compute, since only ``order[0]`` is read.
     """
     spark = records.sparkSession
     slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = records.withColumn("_slice", slice_of(records, order[0], slices))
+    source = records if bounds_from is None else bounds_from
+    sliced = records.withColumn("_slice", slice_of(source, order[0], slices))
 
     before_in_slice = (Window.partitionBy("_slice").orderBy(*order)
                        .rowsBetween(Window.unboundedPreceding, -1))

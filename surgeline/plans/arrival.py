@@ -18,18 +18,17 @@ from surgeline.sources.tables import read_table, timed_topic
 DELAY_SECONDS = 2
 
 
-def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
-    """Decoded, timed topic records in a narrow projection, decoded once.
+def _arrivals(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Decoded, timed topic records in arrival order columns, and the raw topic.
 
-    The plans read these rows several times (slice bounds, running maxima,
-    window counts); a reliable checkpoint in the shared folder keeps the JSON
-    decoding to one pass and lets a lost executor's work be re-read rather
-    than re-decoded.
+    The raw topic serves the slice bounds: sampling ``broker_time`` reads
+    one Parquet column and no JSON.
     """
     topic = read_table(spark, tables, "event_topic")
     timed = timed_topic(topic, keep=ARRIVAL_ORDER)
-    return materialize(timed.select(*ARRIVAL_ORDER, "user_id", "emoji_type", "event_time",
-                                    F.unix_seconds("event_time").alias("event_second")))
+    arrivals = timed.select(*ARRIVAL_ORDER, "user_id", "emoji_type", "event_time",
+                            F.unix_seconds("event_time").alias("event_second"))
+    return arrivals, topic
 
 
 def late_arrivals(spark: SparkSession, tables: str, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
@@ -38,7 +37,10 @@ def late_arrivals(spark: SparkSession, tables: str, delay_seconds: int = DELAY_S
     A record is late when its window ends at or before the largest event
     time of all earlier records minus the delay.
     """
-    seen = prior_maximum(_arrivals(spark, tables), "event_second")
+    arrivals, topic = _arrivals(spark, tables)
+    # Decoded once: the running maxima read the records in two branches.
+    arrivals = materialize(arrivals, "arrivals")
+    seen = prior_maximum(arrivals, "event_second", bounds_from=topic)
     timed = seen.where(F.col("event_time").isNotNull()).withColumn(
         "window", F.window("event_time", WINDOW_DURATION))
     late = F.unix_seconds(F.col("window.end")) <= F.col("prior_max") - F.lit(delay_seconds)
@@ -53,17 +55,19 @@ def publication_delay(spark: SparkSession, tables: str, delay_seconds: int = DEL
 
     A surge closes at the broker time of the first record after which the
     running maximum event time, minus the delay, reaches the window end.
+    The topic is decoded once into a narrow table; the surges and the
+    crossings (both small) are written once, since the as-of lookup reads
+    each of them twice.
     """
-    arrivals = _arrivals(spark, tables)
-    seen = prior_maximum(arrivals, "event_second")
+    arrivals, topic = _arrivals(spark, tables)
+    arrivals = materialize(arrivals, "arrivals")
+    seen = prior_maximum(arrivals, "event_second", bounds_from=topic)
     # Records that raised the running maximum: at most one per event second.
     raised = seen.where(F.col("event_second").isNotNull()
                         & (F.col("prior_max").isNull() | (F.col("event_second") > F.col("prior_max"))))
-    # Both sides of the lookup are small (one row per crossing or surge) and
-    # read twice by it; checkpointing them keeps the scans above to one pass.
-    crossings = materialize(raised.select(F.col("event_second").alias("reached"), "broker_time"))
+    crossings = materialize(raised.select(F.col("event_second").alias("reached"), "broker_time"), "crossings")
     found = materialize(surges(arrivals, threshold).withColumn(
-        "_needed", F.unix_seconds("window_end") + F.lit(delay_seconds)))
+        "_needed", F.unix_seconds("window_end") + F.lit(delay_seconds)), "surges")
     closed = first_crossing(found, crossings, at="_needed", value="reached", out="_closing")
     closed_at = F.col("_closing.broker_time")
     delay = (F.unix_micros(closed_at) - F.unix_micros(F.col("window_end"))) / F.lit(1_000_000.0)
@@ -77,7 +81,7 @@ def arrival_delay_percentiles(spark: SparkSession, tables: str, accuracy: int =
     Percentiles are approximate (rank error about ``1/accuracy`` of the rows)
     and mergeable, so a hot category is summarised in parallel.
     """
-    arrivals = _arrivals(spark, tables).where(F.col("event_time").isNotNull())
+    arrivals = _arrivals(spark, tables)[0].where(F.col("event_time").isNotNull())
     delay = (F.unix_micros("broker_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     quantiles = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
     summary = arrivals.groupBy("emoji_type").agg(F.count(F.lit(1)).alias("rows"), quantiles.alias("_q"))
