@@ -171,3 +171,45 @@ def test_registry_fold_matches_python(spark, tables):
             expected.add((uid, "lookalike", n))
     got = {(r.user_id, r.issue, r.rows) for r in requests.registry_issues(spark, tables).collect()}
     assert got == expected
+
+
+def test_decoded_topic_records_match_python_json(spark, tables):
+    records = pd.read_parquet(f"{tables}/event_topic.parquet")
+    got = topic.decoded_records(spark, tables).toPandas()
+    assert len(got) == len(records)
+    got = got.groupby(["topic_partition", "record_offset"]).first()
+    for p, o, value in zip(records.topic_partition, records.record_offset, records.record_value):
+        try:
+            text = value.decode("utf-8") if value is not None else None
+        except UnicodeDecodeError:
+            text = None
+        user, emoji, ts = _fields(text)
+        row = got.loc[(p, o)]
+        assert _same_text(row.user_id, user) and _same_text(row.emoji_type, emoji), (p, o, value)
+        assert _same_text(row.timestamp, ts), (p, o, value)
+
+
+def test_streamed_values_are_the_topic_as_text(spark, tables):
+    from surgeline.plans import jobs
+    records = pd.read_parquet(f"{tables}/event_topic.parquet")
+    got = jobs.streamed_topic_values(spark, tables).toPandas()
+    assert len(got) == len(records)
+    want = sorted((int(p), int(o), None if v is None else v.decode("utf-8", "replace"))
+                  for p, o, v in zip(records.topic_partition, records.record_offset, records.record_value))
+    have = sorted((int(p), int(o), v) for p, o, v in zip(got.topic_partition, got.record_offset, got.value))
+    for (wp, wo, wv), (hp, ho, hv) in zip(want, have):
+        assert (wp, wo) == (hp, ho)
+        if wv is None or "�" not in wv:
+            assert hv == wv
+        else:
+            assert hv is not None and "�" in hv
+
+
+def test_ingest_job_outputs_equal_the_accepted_events(spark, tables):
+    from surgeline.plans import jobs
+    accepted = requests.accepted_events(spark, tables).toPandas()
+    published = jobs.ingest_job_events(spark, tables).toPandas()
+    assert compare.differences(published, accepted) == []
+    trio = accepted.drop(columns="request_id")
+    assert compare.differences(jobs.published_events(spark, tables).toPandas(), trio) == []
+    assert compare.differences(jobs.audit_log_round_trip(spark, tables).toPandas(), trio) == []
