@@ -24,10 +24,19 @@ from surgeline.streaming import broadcast as bc
 from surgeline.streaming import ingest, runner
 
 RESULT_COLUMNS = ("emoji_type", "count", "window_start", "window_end")
+# Sinks are read back with their schemas: a sink that emitted no rows holds
+# only its commit log, from which no schema can be inferred.
+VALUES_SCHEMA = "topic_partition int, record_offset bigint, value string"
+VIEW_SCHEMA = "emoji_type string, count bigint, window_start timestamp, window_end timestamp, batch int"
+EVENT_SINK_SCHEMA = "request_id bigint, value string"
+FEED_SCHEMA = "value string, topic string"
+SURGE_FEED_SCHEMA = "emoji_type string, window_start timestamp, value string, topic string"
+COUNTS_SCHEMA = "emoji_type string, window_start timestamp, window_end timestamp, count bigint"
+STATUS_SCHEMA = f"{bc.DELIVERY_SCHEMA}, topic string, batch int"
 
 
 def _read_results(spark: SparkSession, folder: str) -> DataFrame:
-    return decode_results(spark.read.parquet(folder)).select(*RESULT_COLUMNS)
+    return decode_results(spark.read.schema(bc.MESSAGE_SCHEMA).parquet(folder)).select(*RESULT_COLUMNS)
 
 
 def streamed_topic_values(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,7 +45,7 @@ def streamed_topic_values(spark: SparkSession, tables: str) -> DataFrame:
     records = topic_records(stream_table(spark, tables, "event_topic"))
     writer = records.writeStream.format("parquet").option("path", f"{work}/values")
     runner.await_done(runner.start(writer, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/values")
+    return spark.read.schema(VALUES_SCHEMA).parquet(f"{work}/values")
 
 
 def aggregator_surges(spark: SparkSession, tables: str, trigger: str | None = PUBLISH_TRIGGER) -> DataFrame:
@@ -67,7 +76,7 @@ def _recorded_view(spark: SparkSession, tables: str, show: bool) -> DataFrame:
     surges = agg.topic_surge_stream(stream_table(spark, tables, "event_topic"))
     query = agg.start_running_view(surges, f"{work}/view", f"{work}/checkpoint", trigger=None, show=show)
     runner.await_done(query)
-    return spark.read.parquet(f"{work}/view")
+    return spark.read.schema(VIEW_SCHEMA).parquet(f"{work}/view")
 
 
 def _largest_printed(view: DataFrame) -> DataFrame:
@@ -132,7 +141,7 @@ def _broadcast(spark: SparkSession, tables: str, print_feeds: bool = False) -> t
 def cluster_publication(spark: SparkSession, tables: str) -> DataFrame:
     """The publisher job: every published surge copied to each cluster topic."""
     paths, _ = _broadcast(spark, tables)
-    feeds = bc.with_result_fields(spark.read.parquet(paths["clusters"]))
+    feeds = bc.with_result_fields(spark.read.schema(bc.CLUSTER_FEED_SCHEMA).parquet(paths["clusters"]))
     return feeds.select(F.col("topic").alias("cluster_topic"), "emoji_type", "window_start", "value")
 
 
@@ -147,7 +156,11 @@ def subscriber_relay(spark: SparkSession, tables: str) -> DataFrame:
 def printed_feeds(spark: SparkSession, tables: str) -> DataFrame:
     """The nine subscribers' printed lines, one stream per subscriber feed."""
     paths, _ = _broadcast(spark, tables, print_feeds=True)
-    lines = spark.read.text(paths["printed"]).withColumnRenamed("value", "line")
+    parts = [spark.read.text(f"{paths['printed']}/topic={topic}").select(
+        F.col("value").alias("line"), F.lit(topic).alias("topic")) for topic in paths["printed_topics"]]
+    lines = parts[0]
+    for part in parts[1:]:
+        lines = lines.unionByName(part)
     message = F.regexp_extract("line", r"^Subscriber [0-9]+ received message: (.*)$", 1)
     parsed = bc.with_result_fields(lines.withColumn("value", message))
     return parsed.select(F.col("topic").alias("subscriber_topic"), "emoji_type", "window_start", "line")
@@ -165,7 +178,8 @@ def partitioned_feeds(spark: SparkSession, tables: str) -> DataFrame:
     writer = (copies.select("topic", "emoji_type", "window_start", "value").writeStream
               .outputMode("append").format("parquet").partitionBy("topic").option("path", f"{work}/feeds"))
     runner.await_done(runner.start(writer, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/feeds").select("topic", "emoji_type", "window_start", "value")
+    return spark.read.schema(SURGE_FEED_SCHEMA).parquet(f"{work}/feeds").select(
+        "topic", "emoji_type", "window_start", "value")
 
 
 def _ingest(spark: SparkSession, tables: str, receipts: bool = True) -> dict:
@@ -178,13 +192,13 @@ def _ingest(spark: SparkSession, tables: str, receipts: bool = True) -> dict:
 def ingest_job_events(spark: SparkSession, tables: str) -> DataFrame:
     """The ingest job; its published events read back with their request ids."""
     paths = _ingest(spark, tables)
-    return decode_events(spark.read.parquet(paths["events"]), keep=("request_id",))
+    return decode_events(spark.read.schema(EVENT_SINK_SCHEMA).parquet(paths["events"]), keep=("request_id",))
 
 
 def published_events(spark: SparkSession, tables: str) -> DataFrame:
     """Accepted events published as keyless JSON, read back and decoded."""
     paths = _ingest(spark, tables, receipts=False)
-    return decode_events(spark.read.parquet(paths["events"]))
+    return decode_events(spark.read.schema(EVENT_SINK_SCHEMA).parquet(paths["events"]))
 
 
 def audit_log_round_trip(spark: SparkSession, tables: str) -> DataFrame:
@@ -208,7 +222,7 @@ def end_to_end_feeds(spark: SparkSession, tables: str) -> DataFrame:
     writer = (copies.select("topic", "value").writeStream.outputMode("append").format("parquet")
               .partitionBy("topic").option("path", f"{work}/feeds"))
     runner.await_done(runner.start(writer, f"{work}/checkpoint"))
-    feeds = decode_results(spark.read.parquet(f"{work}/feeds"), keep=("topic",))
+    feeds = decode_results(spark.read.schema(FEED_SCHEMA).parquet(f"{work}/feeds"), keep=("topic",))
     return feeds.select(F.col("topic").alias("subscriber_topic"), *RESULT_COLUMNS)
 
 
@@ -234,7 +248,7 @@ def webhook_deliveries(spark: SparkSession, tables: str, send: Callable[[str], i
     if not feeds:
         return spark.createDataFrame([], "emoji_type string, window_start timestamp, envelope string, "
                                          "status int, delivered boolean, error string")
-    statuses = spark.read.parquet(paths["webhook"])
+    statuses = spark.read.schema(STATUS_SCHEMA).parquet(paths["webhook"])
     return bc.with_result_fields(statuses.withColumn("value", F.col("data"))).select(*columns)
 
 
@@ -260,7 +274,7 @@ def staged_window_counts(spark: SparkSession, source: str, work: str, close_at_e
     counts = agg.count_stream(timed_topic(topic), runner.control_stream(spark, control))
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/counts")
     runner.await_done(runner.start(writer, f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/counts")
+    return spark.read.schema(COUNTS_SCHEMA).parquet(f"{work}/counts")
 
 
 def staged_ingest(spark: SparkSession, source: str, users: DataFrame, categories: DataFrame,
@@ -268,4 +282,4 @@ def staged_ingest(spark: SparkSession, source: str, users: DataFrame, categories
     """Run (or resume) the ingest job over staged request deliveries; events read back."""
     requests = stream_folder(spark, source, spark.read.parquet(source).schema)
     paths = ingest.run_ingest(spark, requests, users, categories, work, receipts=False)
-    return decode_events(spark.read.parquet(paths["events"]))
+    return decode_events(spark.read.schema(EVENT_SINK_SCHEMA).parquet(paths["events"]))

@@ -188,6 +188,7 @@ def run_broadcast(spark: SparkSession, results: str, routes: DataFrame, work: st
                                              f"{paths['checkpoints']}/print-{topic}", trigger))
         for printer in printers:
             _finish(printer, trigger)
+        paths["printed_topics"] = [topic for _, topic in subscribers]
     return paths
 
 
