@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,10 +246,14 @@ def webhook_deliveries(spark: SparkSession, tables: str, send: Callable[[str], i
     for query in queries:
         runner.await_done(query)
     columns = ("emoji_type", "window_start", "envelope", "status", "delivered", "error")
-    if not feeds:
-        return spark.createDataFrame([], "emoji_type string, window_start timestamp, envelope string, "
-                                         "status int, delivered boolean, error string")
-    statuses = spark.read.schema(STATUS_SCHEMA).parquet(paths["webhook"])
+    nothing = spark.createDataFrame([], "emoji_type string, window_start timestamp, envelope string, "
+                                        "status int, delivered boolean, error string")
+    try:
+        statuses = spark.read.schema(STATUS_SCHEMA).parquet(paths["webhook"])
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nothing  # no micro-batch ran: the feeds were empty
     return bc.with_result_fields(statuses.withColumn("value", F.col("data"))).select(*columns)
 
 

@@ -37,3 +37,11 @@ def test_batch_and_stream_agree_on_quiet_tables(spark, quiet_tables):
     assert topic.threshold_surges(spark, quiet_tables).count() == 0
     streamed = jobs.streamed_topic_values(spark, quiet_tables)
     assert streamed.count() == read_table(spark, quiet_tables, "event_topic").count()
+
+
+def always_ok(body: str) -> int:
+    return 200
+
+
+def test_webhook_without_surges(spark, quiet_tables):
+    assert jobs.webhook_deliveries(spark, quiet_tables, always_ok).collect() == []
