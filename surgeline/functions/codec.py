@@ -61,10 +61,15 @@ def decode_events(messages: DataFrame, value: str = "value", keep: tuple[str, ..
     """Expand each message's JSON into ``user_id, emoji_type, timestamp``.
 
     ``value`` may be binary (bytes off a topic) or text; bytes that are not
-    valid UTF-8 decode to null fields.
+    valid UTF-8 decode to null fields.  The UTF-8 check runs beside the
+    parse rather than inside its input: the generator evaluates its input
+    without code generation, and a guard there halves decoding throughput.
     """
-    text = utf8_text(value) if dict(messages.dtypes)[value] == "binary" else F.col(value)
-    return messages.select(*keep, decode_event_fields(text))
+    if dict(messages.dtypes)[value] != "binary":
+        return messages.select(*keep, decode_event_fields(value))
+    text = F.col(value).cast("string")
+    decoded = messages.select(*keep, F.is_valid_utf8(text).alias("_utf8"), decode_event_fields(text))
+    return decoded.select(*keep, *[F.when(F.col("_utf8"), F.col(f)).alias(f) for f in EVENT_FIELDS])
 
 
 def project_events(bodies: DataFrame, body: str = "body", keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
