@@ -21,8 +21,9 @@ DELAY_SECONDS = 2
 def _arrivals(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """Decoded, timed topic records in arrival order columns, and the raw topic.
 
-    The raw topic serves the slice bounds: sampling ``broker_time`` reads
-    one Parquet column and no JSON.
+    Plans that write the decoded records once sample slice bounds from that
+    copy; the raw topic can serve them too (sampling ``broker_time`` reads
+    one Parquet column and no JSON).
     """
     topic = read_table(spark, tables, "event_topic")
     timed = timed_topic(topic, keep=ARRIVAL_ORDER)
@@ -37,10 +38,10 @@ def late_arrivals(spark: SparkSession, tables: str, delay_seconds: int = DELAY_S
     A record is late when its window ends at or before the largest event
     time of all earlier records minus the delay.
     """
-    arrivals, topic = _arrivals(spark, tables)
+    arrivals, _ = _arrivals(spark, tables)
     # Decoded once: the running maxima read the records in two branches.
     arrivals = materialize(arrivals, "arrivals")
-    seen = prior_maximum(arrivals, "event_second", bounds_from=topic)
+    seen = prior_maximum(arrivals, "event_second")
     timed = seen.where(F.col("event_time").isNotNull()).withColumn(
         "window", F.window("event_time", WINDOW_DURATION))
     late = F.unix_seconds(F.col("window.end")) <= F.col("prior_max") - F.lit(delay_seconds)
@@ -59,9 +60,9 @@ def publication_delay(spark: SparkSession, tables: str, delay_seconds: int = DEL
     crossings (both small) are written once, since the as-of lookup reads
     each of them twice.
     """
-    arrivals, topic = _arrivals(spark, tables)
+    arrivals, _ = _arrivals(spark, tables)
     arrivals = materialize(arrivals, "arrivals")
-    seen = prior_maximum(arrivals, "event_second", bounds_from=topic)
+    seen = prior_maximum(arrivals, "event_second")
     # Records that raised the running maximum: at most one per event second.
     raised = seen.where(F.col("event_second").isNotNull()
                         & (F.col("prior_max").isNull() | (F.col("event_second") > F.col("prior_max"))))
