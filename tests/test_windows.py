@@ -61,3 +61,35 @@ def test_raising_the_threshold_never_adds_rows(spark):
     df = _events(spark, [("a", 0, 300), ("b", 2, 250), ("c", 4, 221)])
     sizes = [len(_surges(df, t)) for t in (100, 220, 249, 250, 299, 400)]
     assert sizes == sorted(sizes, reverse=True) == [3, 3, 2, 1, 1, 0]
+
+
+def _python_surges(rows, threshold):
+    counts = {}
+    for category, second in rows:
+        if second is None:
+            continue
+        key = (category, second - second % 2)
+        counts[key] = counts.get(key, 0) + 1
+    return sorted(((c, s, n) for (c, s), n in counts.items() if n > threshold), key=repr)
+
+
+def test_surges_match_a_python_count(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up events: a few categories (null included), times over a few windows, some untimed.
+    events = st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                                st.one_of(st.none(), st.integers(min_value=0, max_value=7))),
+                      min_size=0, max_size=60)
+
+    @settings(max_examples=15, deadline=None)
+    @given(events, st.integers(min_value=0, max_value=6))
+    def check(rows, threshold):
+        df = spark.createDataFrame([(c, None if s is None else T + s) for c, s in rows],
+                                   "emoji_type string, sec long")
+        timed = df.select("emoji_type", F.timestamp_seconds("sec").alias("event_time"))
+        got = sorted(((r.emoji_type, int(r.window_start.timestamp()) - T, r["count"])
+                      for r in W.surges(timed, threshold).collect()), key=repr)
+        assert got == _python_surges(rows, threshold)
+
+    check()
