@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -60,6 +60,20 @@ class TextEncoder:
             start = end
 
 
+    @cached_property
+    def pieces(self) -> list[bytes]:
+        """The bytes that each id stands for; the vocabulary spells them as printable characters."""
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printable]
+        spelled = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+        names = (self.tokenizer.id_to_token(i) or "" for i in range(len(self.widths)))
+        return [name.encode() if name in self.special else bytes(spelled[c] for c in name) for name in names]
+
+    def decode(self, ids: bytes) -> str:
+        """The text of little-endian unsigned 32-bit ids."""
+        return b"".join([self.pieces[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+
+
 @lru_cache(maxsize=2)
 def encoder(content: str) -> TextEncoder:
     """One encoder for each vocabulary and Python worker."""
