@@ -14,12 +14,13 @@ from surgeline.config import EPOCH_SECONDS_LIMIT
 
 # Plain decimal or exponent notation, as a JSON number or its text.  Spark's
 # own cast would also take padded text, "1.5d" or "Infinity"; those are junk.
-NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Date and time joined by T, with Z or a numeric offset.  Without this guard
-# Spark would read "12:30" as today at 12:30 and a space-separated time as
+# Other ISO spellings (no seconds, offsets without a colon) are not sent by any
+# client and count as junk.  Spark would read "12:30" as today at 12:30 and a space-separated time as
 # local time.
-ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def epoch_seconds_time(text: Column) -> Column:

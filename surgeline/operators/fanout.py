@@ -1,7 +1,7 @@
 """Fan-out of surge messages to the cluster topics and their subscribers.
 
-The routing tree is configuration (3 clusters of 3 subscribers); it is
-size-checked and broadcast, so fanning out never shuffles the messages.
+The routing tree is a small table (3 clusters of 3 subscribers by default), so
+the planner broadcasts it and the messages stay where they are.
 """
 
 from __future__ import annotations
@@ -9,15 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from surgeline.operators.lookups import BROADCAST_ROW_LIMIT, broadcast_if_small
-
-
-def _route_table(table: DataFrame) -> DataFrame:
-    checked = broadcast_if_small(table)
-    if checked is table and not table.isStreaming:
-        raise ValueError(f"a routing table must have at most {BROADCAST_ROW_LIMIT} rows")
-    return checked
-
 
 def cluster_routes(routes: DataFrame) -> DataFrame:
     """Distinct ``cluster_id, cluster_topic`` pairs."""
@@ -29,7 +20,7 @@ def fan_out_clusters(messages: DataFrame, routes: DataFrame) -> DataFrame:
 
     Output: the message columns but ``key``, plus ``cluster_id`` and ``topic``.
     """
-    clusters = _route_table(cluster_routes(routes).withColumnRenamed("cluster_topic", "topic"))
+    clusters = cluster_routes(routes).withColumnRenamed("cluster_topic", "topic")
     body = messages.drop("key") if "key" in messages.columns else messages
     return body.crossJoin(clusters)
 
@@ -40,8 +31,8 @@ def fan_out_subscribers(cluster_messages: DataFrame, routes: DataFrame) -> DataF
     ``cluster_messages`` carries ``cluster_id``; its ``topic`` (the cluster
     topic) is replaced by the subscriber topic.
     """
-    subscribers = _route_table(routes.select(
-        "cluster_id", "subscriber_id", F.col("subscriber_topic").alias("_subscriber_topic")).distinct())
+    subscribers = routes.select(
+        "cluster_id", "subscriber_id", F.col("subscriber_topic").alias("_subscriber_topic")).distinct()
     body = cluster_messages.drop("topic") if "topic" in cluster_messages.columns else cluster_messages
     joined = body.join(subscribers, "cluster_id")
     return joined.withColumnRenamed("_subscriber_topic", "topic")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from surgeline.config import work_area
 from surgeline.functions.codec import format_subscriber_lines, result_json, webhook_envelope
 from surgeline.operators.fanout import fan_out_clusters, fan_out_subscribers
-from surgeline.operators.lookups import broadcast_if_small
 from surgeline.plans.topic import topic_surges
 from surgeline.sources.feeds import read_feed, write_feed
 from surgeline.sources.tables import read_table
@@ -56,7 +55,7 @@ def webhook_envelopes(spark: SparkSession, tables: str) -> DataFrame:
     routes = _routes(spark, tables)
     hook = routes.where(F.col("calls_webhook"))
     feed = _subscriber_copies(spark, tables, routes).join(
-        broadcast_if_small(hook.select("cluster_id", "subscriber_id")), ["cluster_id", "subscriber_id"], "left_semi")
+        hook.select("cluster_id", "subscriber_id"), ["cluster_id", "subscriber_id"], "left_semi")
     return webhook_envelope(feed, keep=("emoji_type", "window_start"))
 
 
@@ -83,7 +82,7 @@ def feed_consistency(spark: SparkSession, tables: str) -> DataFrame:
     routes = _routes(spark, tables)
     feeds = _subscriber_copies(spark, tables, routes).select("topic", "value")
     topics = routes.select(F.col("subscriber_topic").alias("topic")).distinct()
-    expected = surge_message_rows(spark, tables).select("value").crossJoin(broadcast_if_small(topics))
+    expected = surge_message_rows(spark, tables).select("value").crossJoin(topics)
     return feed_check(feeds, expected)
 
 

@@ -96,18 +96,9 @@ def console_surge_view(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def console_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Print surges with the console sink; report rows printed and their count total."""
-    work = work_area(spark, "console")
-    surges = agg.topic_surge_stream(stream_table(spark, tables, "event_topic"))
-    query = runner.await_done(agg.start_console(surges, f"{work}/checkpoint", trigger=None,
-                                                observe_as="printed"))
-    rows = total = 0
-    for progress in query.recentProgress:
-        metrics = (progress.observedMetrics or {}).get("printed")
-        if metrics is not None:
-            rows += int(metrics["rows"] or 0)
-            total += int(metrics["total"] or 0)
-    return spark.createDataFrame([(rows, total)], "rows bigint, total bigint")
+    """Print the running view, untruncated; report rows printed and their count total."""
+    printed = _recorded_view(spark, tables, show=True)
+    return printed.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("count"), F.lit(0)).alias("total"))
 
 
 def _publish(spark: SparkSession, tables: str, work: str) -> dict:
@@ -162,7 +153,7 @@ def printed_feeds(spark: SparkSession, tables: str) -> DataFrame:
     lines = parts[0]
     for part in parts[1:]:
         lines = lines.unionByName(part)
-    message = F.regexp_extract("line", r"^Subscriber [0-9]+ received message: (.*)$", 1)
+    message = F.regexp_extract("line", r"(?s)^Subscriber [0-9]+ received message: (.*)$", 1)
     parsed = bc.with_result_fields(lines.withColumn("value", message))
     return parsed.select(F.col("topic").alias("subscriber_topic"), "emoji_type", "window_start", "line")
 
@@ -171,14 +162,14 @@ def partitioned_feeds(spark: SparkSession, tables: str) -> DataFrame:
     """Stream surges straight into one folder partitioned by subscriber topic; read it back."""
     work = work_area(spark, "fan-out-feeds")
     routes = read_table(spark, tables, "fanout_routes")
-    runner.write_end_marker(spark, f"{work}/control")
+    runner.open_control(spark, f"{work}/control")
     surges = agg.topic_surge_stream(stream_table(spark, tables, "event_topic"),
                                     runner.control_stream(spark, f"{work}/control"))
     messages = surges.select("emoji_type", "window_start", result_json().alias("value"))
     copies = fan_out_subscribers(fan_out_clusters(messages, routes), routes)
     writer = (copies.select("topic", "emoji_type", "window_start", "value").writeStream
               .outputMode("append").format("parquet").partitionBy("topic").option("path", f"{work}/feeds"))
-    runner.await_done(runner.start(writer, f"{work}/checkpoint"))
+    runner.run_to_end(spark, f"{work}/control", lambda: runner.start(writer, f"{work}/checkpoint"))
     return spark.read.schema(SURGE_FEED_SCHEMA).parquet(f"{work}/feeds").select(
         "topic", "emoji_type", "window_start", "value")
 
@@ -216,13 +207,13 @@ def end_to_end_feeds(spark: SparkSession, tables: str) -> DataFrame:
                                       read_table(spark, tables, "registered_users"),
                                       read_table(spark, tables, "emoji_categories"))
     timed = accepted.withColumn("event_time", parse_event_time("timestamp"))
-    runner.write_end_marker(spark, f"{work}/control")
+    runner.open_control(spark, f"{work}/control")
     surges = agg.surge_stream(timed, runner.control_stream(spark, f"{work}/control"))
     messages = surges.select(result_json().alias("value"))
     copies = fan_out_subscribers(fan_out_clusters(messages, routes), routes)
     writer = (copies.select("topic", "value").writeStream.outputMode("append").format("parquet")
               .partitionBy("topic").option("path", f"{work}/feeds"))
-    runner.await_done(runner.start(writer, f"{work}/checkpoint"))
+    runner.run_to_end(spark, f"{work}/control", lambda: runner.start(writer, f"{work}/checkpoint"))
     feeds = decode_results(spark.read.schema(FEED_SCHEMA).parquet(f"{work}/feeds"), keep=("topic",))
     return feeds.select(F.col("topic").alias("subscriber_topic"), *RESULT_COLUMNS)
 
@@ -272,13 +263,13 @@ def staged_window_counts(spark: SparkSession, source: str, work: str, close_at_e
     """Watermarked window counts (no threshold) over staged deliveries of topic records."""
     topic = stream_folder(spark, source, spark.read.parquet(source).schema)
     control = f"{work}/control"
-    if close_at_end:
-        runner.write_end_marker(spark, control)
-    else:
-        spark.createDataFrame([], runner.MARKER_SCHEMA).write.mode("append").parquet(control)
+    runner.open_control(spark, control)
     counts = agg.count_stream(timed_topic(topic), runner.control_stream(spark, control))
     writer = counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/counts")
-    runner.await_done(runner.start(writer, f"{work}/checkpoint"))
+    if close_at_end:
+        runner.run_to_end(spark, control, lambda: runner.start(writer, f"{work}/checkpoint"))
+    else:
+        runner.await_done(runner.start(writer, f"{work}/checkpoint"))
     return spark.read.schema(COUNTS_SCHEMA).parquet(f"{work}/counts")
 
 

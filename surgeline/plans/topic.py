@@ -107,12 +107,12 @@ def largest_surges(spark: SparkSession, tables: str, top: int = 10) -> DataFrame
     return ranked.select("rank", "emoji_type", "window_start", "window_end", "count")
 
 
-def window_audience(spark: SparkSession, tables: str, relative_error: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct users per window and category (HyperLogLog++)."""
+def window_audience(spark: SparkSession, tables: str, sketch_bits: int = 14) -> DataFrame:
+    """Rows and approximate distinct users per window and category (HyperLogLog sketches of up to ``2 ** sketch_bits`` cells)."""
     timed = timed_topic(_topic(spark, tables)).where(F.col("event_time").isNotNull())
     counts = (timed.groupBy(F.window("event_time", WINDOW_DURATION).alias("window"), "emoji_type")
               .agg(F.count(F.lit(1)).alias("count"),
-                   F.approx_count_distinct("user_id", relative_error).alias("users")))
+                   F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(sketch_bits))).alias("users")))
     return counts.select("emoji_type", F.col("window.start").alias("window_start"), "count", "users")
 
 

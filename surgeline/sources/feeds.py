@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Audit lines are headerless CSV: every field quoted, quotes doubled, null
-# written as \N so that it stays distinct from empty text.
+# written as \N so that it stays distinct from empty text.  A text that begins
+# with a backslash gets one more, so none can be taken for the null marker.
 AUDIT_NULL = "\\N"
+AUDIT_FIELDS = ("user_id", "emoji_type", "timestamp")
 AUDIT_SCHEMA = "user_id string, emoji_type string, timestamp string"
 AUDIT_WRITE_OPTIONS = {
     "header": "false", "quoteAll": "true", "quote": '"', "escape": '"',
@@ -22,7 +24,7 @@ AUDIT_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 AUDIT_READ_OPTIONS = {
-    "header": "false", "quote": '"', "escape": '"', "multiLine": "true",
+    "header": "false", "quote": '"', "escape": '"', "multiLine": "true", "lineSep": "\n",
     "nullValue": AUDIT_NULL, "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
@@ -30,7 +32,9 @@ AUDIT_READ_OPTIONS = {
 
 def audit_lines(events: DataFrame) -> DataFrame:
     """The three audit fields in order: user id, category, time text as sent."""
-    return events.select("user_id", "emoji_type", F.col("timestamp").cast("string"))
+    fields = (F.col(name).cast("string") for name in AUDIT_FIELDS)
+    return events.select(*(F.when(field.startswith("\\"), F.concat(F.lit("\\"), field)).otherwise(field).alias(name)
+                           for name, field in zip(AUDIT_FIELDS, fields)))
 
 
 def write_audit_log(events: DataFrame, path: str) -> None:
@@ -40,7 +44,9 @@ def write_audit_log(events: DataFrame, path: str) -> None:
 
 def read_audit_log(spark: SparkSession, path: str) -> DataFrame:
     """Read audit lines back losslessly."""
-    return spark.read.schema(AUDIT_SCHEMA).options(**AUDIT_READ_OPTIONS).csv(path)
+    lines = spark.read.schema(AUDIT_SCHEMA).options(**AUDIT_READ_OPTIONS).csv(path)
+    return lines.select(*(F.when(F.col(name).startswith("\\"), F.substring(name, 2, 1 << 30)).otherwise(F.col(name)).alias(name)
+                          for name in AUDIT_FIELDS))
 
 
 def read_feed(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:

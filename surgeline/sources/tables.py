@@ -21,40 +21,34 @@ from surgeline.functions.codec import decode_events, readable_text
 from surgeline.functions.event_time import parse_event_time
 
 
-# Tables that grow with the traffic; the others are lookups or registries.
-EVENT_TABLES = frozenset({"ingest_requests", "event_topic"})
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, partitions: int | None = None) -> DataFrame:
     """Batch read of one table.
 
-    An event table stored in fewer splits than the cluster has cores (one
-    small file, one row group) is rebalanced so that decoding runs on every
-    core; a large table already has far more splits and is read as it is.
+    ``partitions`` deals the rows out anew before they are decoded, which pays
+    for a table in one small file and costs a shuffle for any other.
     """
     table = spark.read.parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    if name in EVENT_TABLES and table.rdd.getNumPartitions() < cores:
-        table = table.repartition(cores)
-    return table
+    return table.repartition(partitions) if partitions else table
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None,
+                 partitions: int | None = None) -> DataFrame:
     """Read one table as a file stream; every existing file is new data.
 
     A table stored as a single file is streamed from its folder with a file
-    name filter, since a file stream needs a folder.  As in ``read_table``,
-    an event table stored in fewer splits than there are cores is rebalanced
-    so that each micro-batch decodes on every core.
+    name filter, since a file stream needs a folder.  ``partitions`` works as
+    in ``read_table``, for every micro-batch.
     """
     path = table_path(folder, name)
     batch = spark.read.parquet(path)
-    files = batch.inputFiles()
-    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    one = batch.select("_metadata.file_path").head()
+    single_file = one is not None and one[0].rstrip("/").endswith(f"/{name}.parquet")
     reader = spark.readStream.schema(batch.schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -62,10 +56,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | N
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     else:
         stream = reader.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in EVENT_TABLES and batch.rdd.getNumPartitions() < cores:
-        stream = stream.repartition(cores)
-    return stream
+    return stream.repartition(partitions) if partitions else stream
 
 
 def stream_folder(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -99,8 +90,3 @@ def timed_topic(topic: DataFrame, keep: tuple[str, ...] = (), accept_iso: bool =
 def posted_events(requests: DataFrame, keep: tuple[str, ...] = ("request_id",)) -> DataFrame:
     """Posted bodies decoded to ``user_id, emoji_type, timestamp`` text."""
     return decode_events(requests, value="body", keep=keep)
-
-
-def event_seconds(col: str = "event_time") -> F.Column:
-    """Event time as whole epoch seconds."""
-    return F.unix_seconds(F.col(col))

@@ -23,6 +23,10 @@ from surgeline.sources.tables import timed_topic
 from surgeline.streaming import runner
 
 
+# Most rows that Spark prints of one batch.
+ALL_ROWS = 2_147_483_631
+
+
 @dataclass(frozen=True)
 class SurgeSettings:
     threshold: int = SURGE_THRESHOLD
@@ -72,7 +76,7 @@ def start_publisher(surge_df: DataFrame, results: str, checkpoint: str,
 
 def start_running_view(surge_df: DataFrame, record: str | None, checkpoint: str,
                        trigger: str | None = PUBLISH_TRIGGER, show: bool = True,
-                       rows: int = 1_000_000) -> StreamingQuery:
+                       rows: int = ALL_ROWS) -> StreamingQuery:
     """Update-mode view: each micro-batch prints the surges whose count changed.
 
     With ``record`` set, the printed rows are also kept (one folder per
@@ -81,6 +85,8 @@ def start_running_view(surge_df: DataFrame, record: str | None, checkpoint: str,
     view = surge_df.select("emoji_type", "count", "window_start", "window_end")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
+        if show and record:
+            batch = batch.persist()
         if show:
             print("-------------------------------------------")
             print(f"Batch: {batch_id}")
@@ -88,22 +94,17 @@ def start_running_view(surge_df: DataFrame, record: str | None, checkpoint: str,
             batch.show(rows, truncate=False)
         if record:
             batch.write.mode("overwrite").parquet(f"{record}/batch={batch_id}")
+        if show and record:
+            batch.unpersist()
 
     writer = view.writeStream.outputMode("update").foreachBatch(emit)
     return runner.start(writer, checkpoint, trigger)
 
 
 def start_console(surge_df: DataFrame, checkpoint: str, trigger: str | None = PUBLISH_TRIGGER,
-                  rows: int = 1_000_000, observe_as: str | None = None) -> StreamingQuery:
-    """Print surges with the console sink, untruncated, in update mode.
-
-    With ``observe_as``, each batch also reports the number of printed rows
-    and the sum of their counts as observed metrics.
-    """
+                  rows: int = ALL_ROWS) -> StreamingQuery:
+    """Print surges with the console sink, untruncated, in update mode."""
     view = surge_df.select("emoji_type", "count", "window_start", "window_end")
-    if observe_as:
-        view = view.observe(observe_as, F.count(F.lit(1)).alias("rows"),
-                            F.coalesce(F.sum("count"), F.lit(0)).alias("total"))
     writer = (view.writeStream.outputMode("update").format("console")
               .option("truncate", "false").option("numRows", rows))
     return runner.start(writer, checkpoint, trigger)
@@ -117,27 +118,32 @@ def run_aggregator(spark: SparkSession, topic_stream: DataFrame, work: str,
     One entry point starts both queries: the publisher and, optionally, the
     running view (console sink, update mode, untruncated).  With
     ``close_at_end`` an end-of-stream marker is added to the control folder
-    first, so every window closes and is published.  Returns the folders it
-    wrote.
+    once all data is processed, so every window closes and is published.
+    Returns the folders it wrote.
     """
     paths = {"results": f"{work}/results", "control": f"{work}/control", "checkpoints": f"{work}/checkpoints"}
-    if close_at_end:
-        runner.write_end_marker(spark, paths["control"])
-    else:
-        spark.createDataFrame([], runner.MARKER_SCHEMA).write.mode("append").parquet(paths["control"])
+    runner.open_control(spark, paths["control"])
     control = runner.control_stream(spark, paths["control"])
-    publisher = start_publisher(topic_surge_stream(topic_stream, control, settings), paths["results"],
-                                f"{paths['checkpoints']}/publisher", trigger)
-    queries = [publisher]
-    if running_view:
-        queries.append(start_console(topic_surge_stream(topic_stream, control, settings),
-                                     f"{paths['checkpoints']}/view", trigger))
+
+    def begin_publisher() -> StreamingQuery:
+        return start_publisher(topic_surge_stream(topic_stream, control, settings), paths["results"],
+                               f"{paths['checkpoints']}/publisher", trigger)
+
+    def begin_view() -> StreamingQuery:
+        return start_console(topic_surge_stream(topic_stream, control, settings), f"{paths['checkpoints']}/view", trigger)
+
+    begin = [begin_publisher, begin_view] if running_view else [begin_publisher]
+    queries = [start() for start in begin]
     for query in queries:
         if trigger is None:
             runner.await_done(query)
-        elif close_at_end:
-            runner.drain_and_stop(query)
         else:
             query.processAllAvailable()
+    if close_at_end:
+        runner.write_end_marker(spark, paths["control"])
+        for query in [start() for start in begin] if trigger is None else queries:
+            runner.await_done(query) if trigger is None else runner.drain_and_stop(query)
+    elif trigger is not None:
+        for query in queries:
             query.stop()
     return paths

@@ -9,6 +9,7 @@ and stops.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,6 +28,23 @@ def write_end_marker(spark: SparkSession, control: str) -> None:
         .write.mode("append").parquet(control)
 
 
+def open_control(spark: SparkSession, control: str) -> None:
+    """Make sure that a control folder exists, so that a stream can be opened on it."""
+    spark.createDataFrame([], MARKER_SCHEMA).write.mode("append").parquet(control)
+
+
+def run_to_end(spark: SparkSession, control: str, begin: Callable[[], StreamingQuery]) -> None:
+    """Process all present data, then close the windows that are still open.
+
+    ``begin`` starts the availableNow query; it is called twice on one
+    checkpoint.  The marker is written in between: earlier, it would move the
+    watermark ahead of data that later micro-batches bring.
+    """
+    await_done(begin())
+    write_end_marker(spark, control)
+    await_done(begin())
+
+
 def control_stream(spark: SparkSession, control: str) -> DataFrame:
     """The control folder as a stream of marker rows."""
     return spark.readStream.schema(MARKER_SCHEMA).parquet(control)
@@ -37,27 +55,29 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
     """Start a query on its own checkpoint; ``trigger=None`` means availableNow.
 
     A stateful query keeps its state in as many partitions as shuffles had
-    when it first started, fixed by the checkpoint from then on.  They are
-    set here, once, to ``state_partitions`` (default: the cluster's cores),
-    rather than inherited from whatever the session holds.
+    when it first started, fixed by the checkpoint from then on: the
+    session's ``spark.sql.shuffle.partitions``, or ``state_partitions``.
     """
     spark = SparkSession.active()
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    if state_partitions is None:
+        return writer.start()
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         return writer.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def await_done(query: StreamingQuery, timeout: float = 900.0) -> StreamingQuery:
-    """Wait for an availableNow query to finish; re-raise its failure."""
-    finished = query.awaitTermination(timeout)
-    if not finished:
+def await_done(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
+    """Wait for an availableNow query to finish, without limit unless given one; re-raise its failure."""
+    if timeout is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout}s")
     error = query.exception()
@@ -74,14 +94,14 @@ def _past_marker(progress) -> bool:
     return watermark.startswith("+")
 
 
-def drain_and_stop(query: StreamingQuery, timeout: float = 900.0, poll: float = 0.2) -> StreamingQuery:
+def drain_and_stop(query: StreamingQuery, timeout: float | None = None, poll: float = 0.2) -> StreamingQuery:
     """Stop a triggered query once it has emitted everything the marker closed."""
-    deadline = time.monotonic() + timeout
     query.processAllAvailable()
+    deadline = None if timeout is None else time.monotonic() + timeout
     while not _past_marker(query.lastProgress):
         if query.exception() is not None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
-        if time.monotonic() > deadline:
+        if deadline is not None and time.monotonic() > deadline:
             query.stop()
             raise TimeoutError("streaming query did not pass the end-of-stream marker")
         time.sleep(poll)

@@ -5,6 +5,7 @@ availableNow on the same checkpoints; window and delay are 2 s and the
 threshold is 2, so a handful of events make a surge.
 """
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from surgeline.streaming import runner
@@ -59,3 +60,19 @@ def test_append_and_update_replay(spark, scratch):
         new = {(e, s, c) for e, s, c, b in rows if b not in seen_update}
         assert new == UPDATED[step], f"update output after step {step + 1}"
         seen_update = sorted({b for *_, b in rows})
+
+
+def test_throttled_topic_loses_no_surge(spark, tables, scratch):
+    from surgeline.plans.topic import threshold_surges
+    from surgeline.sources.tables import read_table
+    from surgeline.streaming.aggregator import run_aggregator
+
+    topic = read_table(spark, tables, "event_topic")
+    quarters = topic.withColumn("quarter", F.ntile(4).over(Window.orderBy("broker_time")))
+    for quarter in range(1, 5):  # one file after another, in broker order
+        quarters.where(F.col("quarter") == quarter).drop("quarter").coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    stream = spark.readStream.schema(topic.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/topic")
+    paths = run_aggregator(spark, stream, f"{scratch}/job", trigger=None, running_view=False)
+    published = spark.read.parquet(paths["results"]).selectExpr("key", "get_json_object(value, '$.count') n")
+    wanted = threshold_surges(spark, tables).selectExpr("emoji_type", "cast(count as string)")
+    assert sorted(map(tuple, published.collect())) == sorted(map(tuple, wanted.collect()))
