@@ -9,8 +9,8 @@ speak for one of them by chance.
 A text is scored by the length-normalised difference of the two
 log-likelihoods: over the whole text, and over its most toxic passage of
 ``PASSAGE`` bytes, since a few insults in a long text would otherwise vanish
-in the average.  An n-gram counts where it first stands in a text, so
-repeated lines add nothing.  A logistic curve over these two figures and the
+in the average.  An n-gram that stands before the same seven bytes again
+counts once, so repeated words and lines add nothing.  A logistic curve over these two figures and the
 text's length, fitted on labelled rows that the counts have not seen, turns
 them into a score from 0 to 1.
 
@@ -57,7 +57,7 @@ class ToxicityModel:
         codes = gram_codes(text)
         if not len(codes):
             return 0.0, 0.0, 0.0
-        first = np.unique(codes, return_index=True)[1]
+        first = _first_places(codes)
         codes = codes[first]
         gram, context = codes % GRAM_SLOTS, (codes >> 8) % CONTEXT_SLOTS
         shared = self.shared[(codes & 0xFFFFFFFF) % CONTEXT_SLOTS]
@@ -89,6 +89,15 @@ def gram_codes(text: str) -> np.ndarray:
     return codes
 
 
+def _first_places(codes: np.ndarray) -> np.ndarray:
+    """Where each n-gram stands for the first time before the same seven bytes."""
+    after = np.concatenate([codes, np.full(7, codes[-1])])
+    n = len(codes)
+    with np.errstate(over="ignore"):
+        runs = codes * 0x9E3779B97F4A7C1 + after[5:n + 5] * 0x632BE59BD9B4E01 + after[7:n + 7] * 0x2545F4914F6CDD1
+    return np.unique(runs, return_index=True)[1]
+
+
 def _count_grams(labelled):
     """Per slice of documents and class: n-grams and how often they stand there (class -1: no label)."""
     def count(batches):
