@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 EVENT_FIELDS = ("user_id", "emoji_type", "timestamp")
 EVENT_SCHEMA = "user_id string, emoji_type string, timestamp string"
+# Event JSON as its senders' own parsers take it.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+END_MARK = "end_of_text"
 RESULT_FIELDS = ("emoji_type", "count", "window_start", "window_end")
 RESULT_SCHEMA = "emoji_type string, count bigint, window_start timestamp, window_end timestamp"
 
@@ -40,21 +43,40 @@ def readable_text(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
+def _sole_object(text: Column | str, fields: str) -> Column:
+    """An array of one element: the text's JSON object, or null when it is anything else.
+
+    The parser ignores what follows a document, so the text is parsed as the
+    first of two array elements: only a text that is one whole object leaves
+    the closing mark in second place.  The lambda holds the parsed value, so
+    each text is parsed once, whatever is read from it.
+    """
+    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(f',{{"{END_MARK}":true}}]')),
+                       f"array<struct<{fields}, {END_MARK} boolean>>", STRICT_JSON)
+    return F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & F.get(p, F.lit(1))[END_MARK],
+                                                       F.get(p, F.lit(0)).dropFields(END_MARK)))
+
+
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is a JSON object (not an array, scalar or junk)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one JSON object (not an array, a scalar, junk or an object followed by more)."""
+    return F.get(_sole_object(text, "user_id string"), F.lit(0)).isNotNull()
+
+
+def decode_object(text: Column | str, fields: str) -> Column:
+    """Generator of the given fields of the text's JSON object; nulls when it is anything else."""
+    return F.inline(_sole_object(text, fields))
 
 
 def decode_event_fields(text: Column | str) -> Column:
     """Parse event JSON into the fixed, nullable string fields of ``EVENT_SCHEMA``.
 
     Missing fields and malformed input (junk, arrays, scalars, truncated
-    text) give nulls, never an error; extra fields are ignored; a JSON number
-    comes back as its text.  Each document is parsed once for all three
-    fields, and the generator keeps filters on the fields from being pushed
-    below the parse (which would parse again per condition).
+    text, text after the object, single quotes) give nulls, never an error;
+    extra fields are ignored; a JSON number comes back as its text; half of a
+    surrogate pair becomes ``?``.  The generator keeps filters on the fields
+    from being pushed below the parse (which would parse again per condition).
     """
-    return F.json_tuple(_col(text), *EVENT_FIELDS).alias(*EVENT_FIELDS)
+    return decode_object(text, EVENT_SCHEMA).alias(*EVENT_FIELDS)
 
 
 def decode_events(messages: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -62,8 +84,8 @@ def decode_events(messages: DataFrame, value: str = "value", keep: tuple[str, ..
 
     ``value`` may be binary (bytes off a topic) or text; bytes that are not
     valid UTF-8 decode to null fields.  The UTF-8 check runs beside the
-    parse rather than inside its input: the generator evaluates its input
-    without code generation, and a guard there halves decoding throughput.
+    parse rather than inside its input, which the generator evaluates without
+    code generation.
     """
     if dict(messages.dtypes)[value] != "binary":
         return messages.select(*keep, decode_event_fields(value))

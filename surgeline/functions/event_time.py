@@ -16,11 +16,12 @@ from surgeline.config import EPOCH_SECONDS_LIMIT
 # own cast would also take padded text, "1.5d" or "Infinity"; those are junk.
 NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# Date and time joined by T, with Z or a numeric offset.  Without this guard
-# Other ISO spellings (no seconds, offsets without a colon) are not sent by any
-# client and count as junk.  Spark would read "12:30" as today at 12:30 and a space-separated time as
-# local time.
-ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+# Date and time joined by T, with Z or a numeric offset (+05:30, +0530 or +05);
+# seconds may be left out.  Without this guard Spark would read "12:30" as today
+# at 12:30 and a space-separated time as local time.
+ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+# The minutes of a time without seconds, which Spark's cast does not read.
+NO_SECONDS = r"^(.{16})([Z+-])"
 
 
 def epoch_seconds_time(text: Column) -> Column:
@@ -36,7 +37,8 @@ def epoch_seconds_time(text: Column) -> Column:
 
 def iso_time(text: Column) -> Column:
     """ISO 8601 text with a zone, truncated to the whole second."""
-    parsed = F.when(text.rlike(ISO_TEXT), text.try_cast("timestamp"))
+    full = F.when(text.rlike(NO_SECONDS), F.regexp_replace(text, NO_SECONDS, "$1:00$2")).otherwise(text)
+    parsed = F.when(text.rlike(ISO_TEXT), full.try_cast("timestamp"))
     return F.timestamp_seconds(F.unix_seconds(parsed))
 
 

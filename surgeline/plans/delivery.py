@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surgeline.config import work_area
-from surgeline.functions.codec import format_subscriber_lines, result_json, webhook_envelope
+from surgeline.config import materialize, work_area
+from surgeline.functions.codec import decode_object, format_subscriber_lines, result_json, utf8_text, webhook_envelope
 from surgeline.operators.fanout import fan_out_clusters, fan_out_subscribers
 from surgeline.plans.topic import topic_surges
 from surgeline.sources.feeds import read_feed, write_feed
@@ -77,13 +77,59 @@ def feed_check(feeds: DataFrame, expected: DataFrame) -> DataFrame:
         F.sum(g - F.least(g, w)).cast("long").alias("extra"))
 
 
-def feed_consistency(spark: SparkSession, tables: str) -> DataFrame:
-    """Check the nine subscriber feeds against the surge set."""
+def feed_consistency(spark: SparkSession, tables: str, feeds: str | None = None) -> DataFrame:
+    """Check each subscriber feed against the surge set, one row per feed.
+
+    ``feeds`` is a feed folder written by a broadcast.  Without one, the surges
+    are delivered to a new folder first.
+    """
     routes = _routes(spark, tables)
-    feeds = _subscriber_copies(spark, tables, routes).select("topic", "value")
+    messages = materialize(surge_message_rows(spark, tables), "surge-messages")
+    if feeds is None:
+        feeds = work_area(spark, "feeds")
+        write_feed(fan_out_subscribers(fan_out_clusters(messages, routes), routes).select("topic", "value"), feeds)
     topics = routes.select(F.col("subscriber_topic").alias("topic")).distinct()
-    expected = surge_message_rows(spark, tables).select("value").crossJoin(topics)
-    return feed_check(feeds, expected)
+    delivered = spark.read.schema("value string, topic string").parquet(feeds)
+    found = feed_check(delivered, messages.select("value").crossJoin(topics))
+    return topics.withColumnRenamed("topic", "subscriber_topic").join(found, "subscriber_topic", "left").na.fill(0)
+
+
+def _surges_named_in(rows: DataFrame, text: str, at: str, *keep: str) -> DataFrame:
+    """Earliest time ``at`` per surge (its category and window start, as text) found in JSON messages."""
+    surge = decode_object(text, "emoji_type string, window_start string")
+    named = rows.select(*keep, at, surge.alias("emoji_type", "window_start")).dropna(subset=["emoji_type", "window_start"])
+    return named.groupBy(*keep, "emoji_type", "window_start").agg(F.min(at).alias(at))
+
+
+def fanout_lag(spark: SparkSession, tables: str) -> DataFrame:
+    """Per subscriber feed: surges delivered and not, and median, 99th percentile and largest lag in seconds.
+
+    The percentiles are exact lags.  Lags are counted per microsecond and the
+    counts summed up per millisecond first, so no task sorts all lags of a feed.
+    """
+    topic = read_table(spark, tables, "surge_topic").select("broker_time", utf8_text("record_value").alias("record_value"))
+    published = materialize(_surges_named_in(topic, "record_value", "broker_time"), "published-surges")
+    received = _surges_named_in(read_table(spark, tables, "feed_deliveries"), "message", "delivered_at", "subscriber_topic")
+    micros = F.unix_micros("delivered_at") - F.unix_micros("broker_time")
+    lags = materialize(received.join(published, ["emoji_type", "window_start"])
+                       .groupBy("subscriber_topic", micros.alias("lag")).agg(F.count(F.lit(1)).alias("n"))
+                       .withColumn("milli", F.floor(F.col("lag") / 1000)), "surge-lags")
+    feed = Window.partitionBy("subscriber_topic")
+    before = (lags.groupBy("subscriber_topic", "milli").agg(F.sum("n").alias("n"))
+              .select("subscriber_topic", "milli", F.sum("n").over(feed).alias("total"),
+                      (F.sum("n").over(feed.orderBy("milli")) - F.col("n")).alias("before")))
+    place = F.col("before") + F.sum("n").over(Window.partitionBy("subscriber_topic", "milli").orderBy("lag"))
+    placed = lags.join(before, ["subscriber_topic", "milli"]).withColumn("place", place)
+    found = placed.groupBy("subscriber_topic").agg(
+        F.sum("n").alias("delivered"),
+        *((F.min(F.when(F.col("place") * 100 >= F.col("total") * percent, F.col("lag"))) / 1e6).alias(name)
+          for name, percent in (("median_lag", 50), ("p99_lag", 99))),
+        (F.max("lag") / 1e6).alias("max_lag"))
+    feeds = _routes(spark, tables).select("subscriber_topic").distinct()
+    delivered = F.coalesce("delivered", F.lit(0))
+    return (feeds.join(found, "subscriber_topic", "left").crossJoin(published.agg(F.count(F.lit(1)).alias("surges")))
+            .select("subscriber_topic", delivered.alias("delivered"), (F.col("surges") - delivered).alias("undelivered"),
+                    "median_lag", "p99_lag", "max_lag"))
 
 
 def subscription_feed(spark: SparkSession, tables: str, topic: str = DEFAULT_FEED) -> DataFrame:
@@ -94,7 +140,7 @@ def subscription_feed(spark: SparkSession, tables: str, topic: str = DEFAULT_FEE
     """
     folder = work_area(spark, "feeds")
     routes = _routes(spark, tables)
-    clusters = fan_out_clusters(surge_message_rows(spark, tables), routes)
+    clusters = fan_out_clusters(materialize(surge_message_rows(spark, tables), "surge-messages"), routes)
     write_feed(clusters.select("topic", "value"), folder)
     write_feed(fan_out_subscribers(clusters, routes).select("topic", "value"), folder)
     return read_feed(spark, folder, topic).select("topic", "value")

@@ -12,7 +12,7 @@ with the pipeline's rules, written independently of the DataFrame code.
 # event time: epoch seconds in [0, 253402300800) floored, or ISO 8601 text
 # with T and a zone, truncated to the second.
 _NUMERIC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})"
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
 
 
 def _event_time(ts: str, accept_iso: bool = True) -> str:
@@ -272,3 +272,46 @@ _DELIVERED = f"""{timed_topic_cte()}, {_WINDOWED}, marked AS (
 LATE_DROPPED_COUNTS = f"WITH {_DELIVERED} SELECT * FROM counted"
 RESTARTED_SURGES = (f"WITH {_DELIVERED} SELECT emoji_type, \"count\", window_start, window_end "
                     "FROM counted WHERE \"count\" > 220")
+
+USER_SESSIONS = f"""WITH {timed_topic_cte()}, marked AS (
+  SELECT user_id, event_time, coalesce(epoch(event_time) - lag(epoch(event_time)) OVER w >= 600, false)::INT AS fresh
+  FROM timed WHERE user_id IS NOT NULL AND event_time IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY event_time)
+), numbered AS (
+  SELECT *, sum(fresh) OVER (PARTITION BY user_id ORDER BY event_time) AS visit FROM marked
+)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end, count(*) AS events
+FROM numbered GROUP BY user_id, visit"""
+
+ARCHIVED_RECORDS = f"""WITH {timed_topic_cte()}
+SELECT DISTINCT topic_partition, record_offset, broker_time, user_id, emoji_type, event_time
+FROM timed WHERE event_time IS NOT NULL"""
+
+REGISTERED_USER_REACTIONS = f"""WITH posted AS ({_fields('ingest_requests', 'body', 'received_at')}),
+named AS (
+  SELECT user_id, received_at, coalesce(category, 'unknown') AS category FROM posted LEFT JOIN emoji_categories ON glyph = emoji_type
+), per_category AS (
+  SELECT user_id, category, count(*) AS n, min(received_at) AS a, max(received_at) AS b FROM named GROUP BY ALL
+), per_user AS (
+  SELECT user_id, sum(n)::BIGINT AS reactions, first(category ORDER BY n DESC, category) AS favourite,
+         min(a) AS first_reaction, max(b) AS last_reaction FROM per_category GROUP BY user_id
+)
+SELECT user_id, coalesce(reactions, 0) AS reactions, favourite, first_reaction, last_reaction
+FROM (SELECT DISTINCT user_id FROM registered_users) LEFT JOIN per_user USING (user_id)"""
+
+
+def _surges_named_in(source: str, text: str, at: str, keep: str = "") -> str:
+    return f"""(SELECT {keep} json_extract_string(j, '$.emoji_type') AS emoji_type,
+         json_extract_string(j, '$.window_start') AS window_start, min({at}) AS {at}
+  FROM (SELECT *, try_cast({text} AS JSON) AS j FROM {source})
+  WHERE json_type(j) = 'OBJECT' GROUP BY ALL HAVING emoji_type IS NOT NULL AND window_start IS NOT NULL)"""
+
+
+FANOUT_LAG = f"""WITH published AS {_surges_named_in('surge_topic', 'try(decode(record_value))', 'broker_time')},
+received AS {_surges_named_in('feed_deliveries', 'message', 'delivered_at', 'subscriber_topic,')},
+lags AS (
+  SELECT subscriber_topic, (epoch_us(delivered_at) - epoch_us(broker_time)) / 1e6 AS lag
+  FROM received JOIN published USING (emoji_type, window_start)
+)
+SELECT subscriber_topic, count(lag) AS delivered, (SELECT count(*) FROM published) - count(lag) AS undelivered,
+       quantile_disc(lag, 0.5) AS median_lag, quantile_disc(lag, 0.99) AS p99_lag, max(lag) AS max_lag
+FROM (SELECT DISTINCT subscriber_topic FROM fanout_routes) LEFT JOIN lags USING (subscriber_topic) GROUP BY ALL"""

@@ -128,12 +128,33 @@ def request_quarantine_reason() -> F.Column:
 
 
 def quarantined_requests(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Split requests into passing and quarantined (with reason); return the quarantined."""
+    """Split requests into passing and quarantined ones; return the quarantined with their reason.
+
+    All requests are written once, to ``out`` (a new folder by default), divided
+    by ``reason``; passing requests have none.
+    """
     out = out or work_area(spark, "quarantine-requests")
     events = posted_events(_requests(spark, tables), keep=("request_id", "received_at", "body"))
     checked = events.withColumn("event_time", parse_event_time("timestamp")) \
         .withColumn("reason", request_quarantine_reason())
-    checked.where(F.col("reason").isNull()).drop("reason", "body").write.mode("overwrite").parquet(f"{out}/passing")
-    checked.where(F.col("reason").isNotNull()).select("request_id", "received_at", "body", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantined")
-    return spark.read.parquet(f"{out}/quarantined").select("request_id", "reason")
+    checked.write.partitionBy("reason").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).where(F.col("reason").isNotNull()).select("request_id", "reason")
+
+
+def registered_user_reactions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every registered user's reactions, favourite category, first and last reaction.
+
+    Users who never reacted have 0 reactions and nulls.  Requests are counted
+    per user and glyph before they meet the registry and the glyph lookup, so
+    a load client brings one row per glyph to its join, not one per request.
+    """
+    per_glyph = (posted_events(_requests(spark, tables), keep=("received_at",)).where(F.col("user_id").isNotNull())
+                 .groupBy("user_id", "emoji_type")
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last")))
+    per_category = (classify_reactions(per_glyph, _categories(spark, tables)).groupBy("user_id", "emoji_type")
+                    .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")))
+    per_user = per_category.groupBy("user_id").agg(
+        F.sum("n").alias("reactions"), F.min(F.struct(-F.col("n"), F.col("emoji_type")))["emoji_type"].alias("favourite"),
+        F.min("first").alias("first_reaction"), F.max("last").alias("last_reaction"))
+    return (_users(spark, tables).select("user_id").distinct().join(per_user, "user_id", "left")
+            .select("user_id", F.coalesce("reactions", F.lit(0)).alias("reactions"), "favourite", "first_reaction", "last_reaction"))

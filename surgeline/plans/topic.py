@@ -174,6 +174,50 @@ def category_minute_shares(spark: SparkSession, tables: str) -> DataFrame:
     return counts.withColumn("share", F.col("events") / F.sum("events").over(minute))
 
 
+def user_sessions(spark: SparkSession, tables: str, pause_seconds: int = 600) -> DataFrame:
+    """Each user's visits: runs of events less than ``pause_seconds`` apart.
+
+    Events are counted per user and second first, so the window over a user
+    holds at most one row per second of the broadcast, however often they react.
+    """
+    timed = timed_topic(_topic(spark, tables)).where(F.col("event_time").isNotNull() & F.col("user_id").isNotNull())
+    seconds = timed.groupBy("user_id", "event_time").agg(F.count(F.lit(1)).alias("n"))
+    by_time = Window.partitionBy("user_id").orderBy("event_time")
+    pause = F.unix_seconds("event_time") - F.unix_seconds(F.lag("event_time").over(by_time))
+    visits = (seconds.withColumn("_new", F.when(pause >= pause_seconds, 1).otherwise(0))
+              .withColumn("_visit", F.sum("_new").over(by_time)))
+    return (visits.groupBy("user_id", "_visit")
+            .agg(F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), F.sum("n").alias("events"))
+            .drop("_visit"))
+
+
+def archived_records(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Keep the topic as a typed table by event hour; return the archive read back.
+
+    One table under ``out`` (a new folder by default) takes every record once.
+    Records with an event time lie under ``archived=true`` and their UTC hour
+    (hours since 1970), the others under ``archived=false`` with their original
+    value.  Records that the table already holds are left out, so a repeated
+    run adds nothing and later records can be added to it.
+    """
+    out = out or work_area(spark, "topic-archive")
+    key = ["topic_partition", "record_offset"]
+    timed = timed_topic(_topic(spark, tables), keep=(*key, "broker_time", "record_value"))
+    archived = F.col("event_time").isNotNull()
+    records = timed.select(*key, "broker_time", "user_id", "emoji_type", "event_time",
+                           F.when(~archived, F.col("record_value")).alias("record_value"), archived.alias("archived"),
+                           F.floor(F.unix_seconds("event_time") / 3600).alias("event_hour")).dropDuplicates(key)
+
+    def write(rows: DataFrame) -> None:
+        rows.write.mode("append").partitionBy("archived", "event_hour").parquet(out)
+
+    write(records.limit(0))  # a new archive is an empty table
+    table = spark.read.schema(records.schema).parquet(out)
+    write(records.join(table.select(*key), key, "left_anti"))
+    return (spark.read.schema(records.schema).parquet(out).where("archived")
+            .select(*key, "broker_time", "user_id", "emoji_type", "event_time"))
+
+
 def threshold_sweep(spark: SparkSession, tables: str, thresholds: tuple[int, ...] = SWEEP_THRESHOLDS) -> DataFrame:
     """How many surges each candidate threshold gives, in one pass over the counts."""
     counts = category_window_counts(spark, tables)
@@ -193,15 +237,13 @@ def quarantine_reason() -> F.Column:
 def quarantined_records(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Split the topic into passing and quarantined records; return the quarantined.
 
-    Both parts are written (``passing`` and ``quarantined`` under ``out``, a
-    new folder by default) and the quarantined part is read back.
+    All records are written once, to ``out`` (a new folder by default), divided
+    by ``reason``; passing records have none.  Only quarantined ones are read back.
     """
     out = out or work_area(spark, "quarantine-records")
     timed = timed_topic(_topic(spark, tables), keep=("topic_partition", "record_offset", "broker_time",
                                                      "record_key", "record_value"))
     checked = timed.withColumn("reason", quarantine_reason())
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/passing")
-    checked.where(F.col("reason").isNotNull()).select("topic_partition", "record_offset", "broker_time",
-                                                      "record_value", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantined")
-    return spark.read.parquet(f"{out}/quarantined").select("topic_partition", "record_offset", "reason")
+    checked.write.partitionBy("reason").parquet(out)
+    return (spark.read.schema(checked.schema).parquet(out).where(F.col("reason").isNotNull())
+            .select("topic_partition", "record_offset", "reason"))

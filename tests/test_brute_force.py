@@ -8,8 +8,9 @@ import unicodedata
 import pandas as pd
 import pytest
 
-from surgeline.plans import arrival, compare, requests, topic
+from surgeline.plans import arrival, requests, topic
 from surgeline.plans import reference as R
+from tests import compare
 
 NUMERIC = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
 

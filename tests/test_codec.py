@@ -8,6 +8,8 @@ from surgeline.functions import codec
 def test_decode_junk_gives_null_fields(spark):
     # Malformed bodies made up for the test.
     bodies = ['{bad', '[1]', 'null', '', '﻿{}', '["happy"]', 'ping', None,
+              '{"user_id": "u"} junk', '{"user_id": "u"}{"user_id": "v"}', '{"user_id": "u"},{"user_id": "v"}',
+              '{"user_id": "u"}] {}', "{'user_id': 'u'}", '{"user_id": "u"',
               '{"user_id": "u", "emoji_type": "x", "timestamp": 1.5, "count": 7, "extra": true}']
     df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id int, body string")
     rows = codec.project_events(df).orderBy("request_id").collect()
@@ -31,6 +33,12 @@ def test_glyph_escapes_are_decoded(spark):
     assert codec.project_events(df).first().emoji_type == "\U0001F604"
 
 
+def test_half_an_emoji_leaves_the_other_fields(spark):
+    # A lone surrogate, made up for the test.
+    df = spark.createDataFrame([(1, '{"user_id": "u", "emoji_type": "\\ud83d", "timestamp": "5"}')], "request_id int, body string")
+    assert codec.project_events(df).first()[1:] == ("u", "?", "5")
+
+
 def test_event_json_keeps_nulls_and_time_as_text(spark):
     df = spark.createDataFrame([("u", None, "1.5")], "user_id string, emoji_type string, timestamp string")
     value = df.select(codec.event_json().alias("v")).first().v
@@ -69,6 +77,6 @@ def test_subscriber_lines(spark):
 
 
 def test_quarantine_json_object_check(spark):
-    df = spark.createDataFrame([(t,) for t in ['{}', '{"a":1}', '[1]', 'null', '{bad', '']], "t string")
+    df = spark.createDataFrame([(t,) for t in ['{}', ' {"a":1}\n', '[1]', 'null', '{bad', '', '{"a":1} junk', '{}{}']], "t string")
     flags = df.select(F.coalesce(codec.is_json_object("t"), F.lit(False)).alias("ok")).collect()
-    assert [r.ok for r in flags] == [True, True, False, False, False, False]
+    assert [r.ok for r in flags] == [True, True] + [False] * 6

@@ -3,7 +3,8 @@ import json
 import pytest
 
 from surgeline.operators.fanout import fan_out_clusters, fan_out_subscribers
-from surgeline.plans.delivery import feed_check
+from surgeline.plans.delivery import feed_check, feed_consistency, surge_message_rows
+from surgeline.sources.feeds import write_feed
 from surgeline.streaming.broadcast import deliver_webhook
 
 ROUTES = [(c, f"forward_to_cluster{c}_topic", s, f"cluster{c}_subscriber{s}_topic", c == 3 and s == 3)
@@ -62,6 +63,16 @@ def test_nine_subscriber_copies_unchanged(messages, routes):
     assert all(values == {m.value for m in messages.collect()} for values in per_topic.values())
 
 
+def test_written_feeds_are_checked(spark, tables, scratch):
+    messages = [r.value for r in surge_message_rows(spark, tables).collect()]
+    rows = [(t, m) for *_, t, _ in ROUTES for m in messages] + [(ROUTES[0][3], messages[0])]
+    rows.remove((ROUTES[1][3], messages[0]))
+    write_feed(spark.createDataFrame(rows, "topic string, value string"), scratch)
+    got = {r.subscriber_topic: (r.messages, r.missing, r.extra) for r in feed_consistency(spark, tables, scratch).collect()}
+    n = len(messages)
+    assert got == {t: (n, 0, 0) for *_, t, _ in ROUTES} | {ROUTES[0][3]: (n + 1, 0, 1), ROUTES[1][3]: (n - 1, 1, 0)}
+
+
 def test_feed_check_reports_missing_and_extra(spark):
     expected = spark.createDataFrame([("t1", "a"), ("t1", "b"), ("t2", "a"), ("t2", "b")], "topic string, value string")
     delivered = spark.createDataFrame([("t1", "a"), ("t1", "b"), ("t2", "a"), ("t2", "a"), ("t2", "z")],

@@ -25,13 +25,18 @@ def test_iso_text_with_zone_truncates(spark):
                           "2024-01-01T00:00:01.999999Z"]) == [T + 1, T + 1, T + 1]
 
 
+def test_shorter_iso_spellings(spark):
+    assert _times(spark, ["2024-01-01T00:01Z", "2024-01-01T05:31+05:30", "2024-01-01T05:30:01+0530",
+                          "2024-01-01T05:00:01+05"]) == [T + 60, T + 60, T + 1, T + 1]
+
+
 def test_iso_rejected_when_not_accepted(spark):
     assert _times(spark, ["2024-01-01T00:00:01.500Z", "1704067201.5"], accept_iso=False) == [None, T + 1]
 
 
 @pytest.mark.parametrize("text", ["NaN", "Infinity", "-Infinity", "1e30", "-1.5", "1704067201500", "12:30",
                                   "junk", "", None, "2024-01-01 00:00:01", "2024-01-01T00:00:01",
-                                  " 1704067201", "1704067201d", "0x10", "253402300800"])
+                                  " 1704067201", "1704067201d", "1704067201\n", "2024-01-01T00:00:01Z\n", "2024-01-01T00Z", "0x10", "253402300800"])
 def test_bad_or_out_of_range_times_are_null(spark, text):
     assert _times(spark, [text]) == [None]
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from surgeline.plans import jobs, topic
+from surgeline.plans import delivery, jobs, topic
 from surgeline.sources.tables import read_table
 
 TABLES = ("ingest_requests", "event_topic", "registered_users", "emoji_categories", "fanout_routes")
@@ -39,6 +39,11 @@ def test_batch_and_stream_agree_on_quiet_tables(spark, quiet_tables):
     assert streamed.count() == read_table(spark, quiet_tables, "event_topic").count()
 
 
+def test_feed_check_names_every_feed_without_surges(spark, quiet_tables):
+    rows = delivery.feed_consistency(spark, quiet_tables).collect()
+    assert len(rows) == 9 and all((r.messages, r.missing, r.extra) == (0, 0, 0) for r in rows)
+
+
 def always_ok(body: str) -> int:
     return 200
 

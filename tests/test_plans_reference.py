@@ -2,8 +2,9 @@
 
 import pytest
 
-from surgeline.plans import arrival, compare, delivery, requests, topic
+from surgeline.plans import arrival, delivery, requests, topic
 from surgeline.plans import reference as R
+from tests import compare
 
 PAIRS = {
     "category_window_counts": (topic.category_window_counts, R.CATEGORY_WINDOW_COUNTS),
@@ -35,6 +36,10 @@ PAIRS = {
     "subscriber_line_table": (delivery.subscriber_line_table, R.SUBSCRIBER_LINES),
     "webhook_envelopes": (delivery.webhook_envelopes, R.WEBHOOK_ENVELOPES),
     "feed_consistency": (delivery.feed_consistency, R.FEED_CONSISTENCY),
+    "user_sessions": (topic.user_sessions, R.USER_SESSIONS),
+    "archived_records": (topic.archived_records, R.ARCHIVED_RECORDS),
+    "registered_user_reactions": (requests.registered_user_reactions, R.REGISTERED_USER_REACTIONS),
+    "fanout_lag": (delivery.fanout_lag, R.FANOUT_LAG),
     "subscription_feed": (delivery.subscription_feed, R.SUBSCRIPTION_FEED),
 }
 
