@@ -1,111 +1,40 @@
-"""Arrival-order analysis: what a watermark sees as records reach the broker.
+"""Arrival-order analysis: when a watermark closes each window.
 
-A streaming watermark is the running maximum of event time in arrival order.
-To audit it over a whole table without one task holding every record, the
-records are cut into slices of consecutive arrival time.  Slice bounds are
-approximate quantiles of the first order column, computed once, so slices
-have about equal size (a burst of arrivals is split too) and every
-recomputation, after a lost executor say, puts a record in the same slice.
-Each slice computes its own running maximum; a table with one row per slice
-gives the maximum of all earlier slices.
+A streaming watermark is the largest event time seen so far, less a delay.
+The record that closes a window is therefore the first to arrive among all
+records whose event time is at least the window's end plus the delay.  That
+is a minimum over event seconds, so a table is audited by aggregation, without
+sorting its records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ARRIVAL_ORDER = ("broker_time", "topic_partition", "record_offset")
-
-
-def _sortable(records: DataFrame, column: str) -> Column:
-    kind = dict(records.dtypes)[column]
-    return F.unix_micros(F.col(column)) if kind.startswith("timestamp") else F.col(column).cast("long")
-
-
-def slice_of(records: DataFrame, column: str, slices: int) -> Column:
-    """Slice number (0 to ``slices - 1``) by quantiles of ``column`` sampled from ``records``."""
-    key = _sortable(records, column)
-    fractions = [i / slices for i in range(1, slices)]
-    found = records.agg(F.percentile_approx(key, fractions, 10_000)).first()[0] if fractions else None
-    bounds = sorted({b for b in (found or []) if b is not None})
-
-    def count_at_most(lo: int, hi: int) -> Column:
-        # How many of bounds[lo:hi] are <= key, as a balanced search tree.
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < F.lit(bounds[mid]), count_at_most(lo, mid)).otherwise(count_at_most(mid + 1, hi))
-
-    return F.coalesce(count_at_most(0, len(bounds)), F.lit(0))
-
+from surgeline.config import WINDOW_DURATION
 
-def prior_maximum(records: DataFrame, value: str, order: tuple[str, ...] = ARRIVAL_ORDER,
-                  slices: int | None = None, out: str = "prior_max",
-                  bounds_from: DataFrame | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value`` among records earlier in ``order``.
-
-    Nulls in ``value`` are ignored and the first record gets null.  Records
-    tied on the whole order are taken in some order among themselves; where
-    ties are exact copies (a topic record read twice) this cannot change a
-    lateness or first-crossing decision, since a copy never raises the
-    maximum above its own value.  Slice bounds are sampled from
-    ``bounds_from`` (default: ``records``); pass the raw table when
-    ``records`` is expensive to compute, since only ``order[0]`` is read.
-    """
-    spark = records.sparkSession
-    slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    source = records if bounds_from is None else bounds_from
-    sliced = records.withColumn("_slice", slice_of(source, order[0], slices))
-
-    before_in_slice = (Window.partitionBy("_slice").orderBy(*order)
-                       .rowsBetween(Window.unboundedPreceding, -1))
-    running = sliced.withColumn("_in_slice", F.max(value).over(before_in_slice))
-
-    # Aggregated from the windowed rows, so both branches share one shuffle.
-    per_slice = running.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
-    # One row per slice, so this unpartitioned window is bounded by ``slices``.
-    earlier = per_slice.select(
-        "_slice",
-        F.max("_slice_max").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_earlier"))
-    # ``earlier`` has one row per slice: its size is bounded by ``slices``.
-    return (running.join(F.broadcast(earlier), "_slice", "left")
-            .select(*records.columns, F.greatest("_earlier", "_in_slice").alias(out)))
+ARRIVAL_ORDER = ("broker_time", "topic_partition", "record_offset")
 
 
-def first_crossing(thresholds: DataFrame, crossings: DataFrame, at: str, value: str, out: str,
-                   bucket: int = 3600) -> DataFrame:
-    """For each row of ``thresholds`` (column ``at``), the earliest crossing that reaches it.
+def window_closings(records: DataFrame, delay_seconds: int, duration: str = WINDOW_DURATION,
+                    order: tuple[str, ...] = ARRIVAL_ORDER, stretch: int = 3600) -> DataFrame:
+    """Per window that holds records: ``window_end`` and ``closing``, the ``order`` columns of the record that closes it.
 
-    ``crossings`` holds the records that raised the running maximum (column
-    ``value``) with their other columns; since the maximum only grows, the
-    first record whose running maximum reaches ``at`` is the crossing with
-    the smallest ``value >= at``.  The as-of lookup is split by buckets of
-    ``bucket`` positions: within a bucket a running frame finds the next
-    crossing; past it, a table with one row per bucket gives the first
-    crossing of the next bucket that has one.
+    ``records`` has a whole-second ``event_time`` (rows without one are
+    ignored) and the ``order`` columns.  ``closing`` is null for a window that
+    nothing closes.  The running minimum is taken within stretches of
+    ``stretch`` event seconds; one row per stretch carries it across.
     """
-    def bucket_of(c: str) -> Column:
-        return F.floor(F.col(c) / F.lit(bucket))
-
-    probe = thresholds.select("*", F.col(at).alias("_pos"), F.lit(0).alias("_kind"), bucket_of(at).alias("_b"))
-    payload = F.struct(*[c for c in crossings.columns if c != value])
-    marks = crossings.select(F.col(value).alias("_pos"), F.lit(1).alias("_kind"), payload.alias("_mark"),
-                             bucket_of(value).alias("_b"))
-    stacked = probe.unionByName(marks, allowMissingColumns=True)
-    # Walk each bucket from its largest position down with a running frame
-    # (linear); at equal positions a crossing comes first, since reaching
-    # ``at`` is enough.
-    walked = (Window.partitionBy("_b").orderBy(F.col("_pos").desc(), F.col("_kind").desc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_bucket = stacked.withColumn("_here", F.last("_mark", ignorenulls=True).over(walked)).where(F.col("_kind") == 0)
-
-    # First crossing of each bucket, then of any later bucket: one row per
-    # bucket that holds a threshold or a crossing.
-    firsts = marks.groupBy("_b").agg(F.min_by("_mark", "_pos").alias("_first"))
-    buckets = probe.select("_b").distinct().join(firsts, "_b", "full")
-    later = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    onward = buckets.select("_b", F.last("_first", ignorenulls=True).over(later).alias("_next"))
-    found = in_bucket.join(onward, "_b", "left")
-    return found.withColumn(out, F.coalesce("_here", "_next")).drop("_pos", "_kind", "_mark", "_b", "_here", "_next")
+    first = (records.where(F.col("event_time").isNotNull()).groupBy("event_time")
+             .agg(F.min(F.struct(*order)).alias("first")))
+    needed = F.unix_seconds(F.window("event_time", duration)["end"]) + F.lit(delay_seconds)
+    reached = first.select(F.unix_seconds("event_time").alias("at"), "first", F.lit(False).alias("asked"))
+    asked = first.select(needed.alias("at"), F.lit(None).cast(first.schema["first"].dataType).alias("first"), F.lit(True).alias("asked"))
+    seconds = (reached.unionByName(asked).groupBy("at").agg(F.min("first").alias("first"), F.max("asked").alias("asked"))
+               .withColumn("part", F.floor(F.col("at") / F.lit(stretch))))
+    onward = Window.partitionBy("part").orderBy(F.col("at").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = Window.orderBy(F.col("part").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = seconds.groupBy("part").agg(F.min("first").alias("first")).select("part", F.min("first").over(later).alias("later"))
+    return (seconds.withColumn("here", F.min("first").over(onward)).where("asked").join(carried, "part")
+            .select(F.timestamp_seconds(F.col("at") - F.lit(delay_seconds)).alias("window_end"), F.least("here", "later").alias("closing")))

@@ -11,43 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.config import SURGE_THRESHOLD, WINDOW_DURATION, materialize
-from surgeline.operators.arrival import ARRIVAL_ORDER, first_crossing, prior_maximum
+from surgeline.operators.arrival import ARRIVAL_ORDER, window_closings
 from surgeline.operators.windows import surges
 from surgeline.sources.tables import read_table, timed_topic
 
 DELAY_SECONDS = 2
 
 
-def _arrivals(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
-    """Decoded, timed topic records in arrival order columns, and the raw topic.
-
-    Plans that write the decoded records once sample slice bounds from that
-    copy; the raw topic can serve them too (sampling ``broker_time`` reads
-    one Parquet column and no JSON).
-    """
-    topic = read_table(spark, tables, "event_topic")
-    timed = timed_topic(topic, keep=ARRIVAL_ORDER)
-    arrivals = timed.select(*ARRIVAL_ORDER, "user_id", "emoji_type", "event_time",
-                            F.unix_seconds("event_time").alias("event_second"))
-    return arrivals, topic
+def _arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Timed topic records: category, event time and the columns of arrival order."""
+    timed = timed_topic(read_table(spark, tables, "event_topic"), keep=ARRIVAL_ORDER)
+    return timed.where(F.col("event_time").isNotNull()).select(*ARRIVAL_ORDER, "emoji_type", "event_time")
 
 
 def late_arrivals(spark: SparkSession, tables: str, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Per window and category, rows a watermark keeps (``on_time``) and drops (``late``).
 
-    A record is late when its window ends at or before the largest event
-    time of all earlier records minus the delay.
+    A record is late when it arrives after the record that closes its window.
+    The topic is decoded once, into a narrow table that is read twice.
     """
-    arrivals, _ = _arrivals(spark, tables)
-    # Decoded once: the running maxima read the records in two branches.
-    arrivals = materialize(arrivals, "arrivals")
-    seen = prior_maximum(arrivals, "event_second")
-    timed = seen.where(F.col("event_time").isNotNull()).withColumn(
-        "window", F.window("event_time", WINDOW_DURATION))
-    late = F.unix_seconds(F.col("window.end")) <= F.col("prior_max") - F.lit(delay_seconds)
-    flagged = timed.withColumn("_late", F.coalesce(late, F.lit(False)))
-    return (flagged.groupBy("emoji_type", F.col("window.start").alias("window_start"))
-            .agg(F.count_if(~F.col("_late")).alias("on_time"), F.count_if("_late").alias("late")))
+    arrivals = materialize(_arrivals(spark, tables), "arrivals")
+    window = F.window("event_time", WINDOW_DURATION)
+    placed = arrivals.withColumn("window", window).withColumn("window_end", F.col("window.end"))
+    late = F.coalesce(F.struct(*ARRIVAL_ORDER) > F.col("closing"), F.lit(False))
+    return (placed.join(window_closings(arrivals, delay_seconds), "window_end", "left")
+            .groupBy("emoji_type", F.col("window.start").alias("window_start"))
+            .agg(F.count_if(~late).alias("on_time"), F.count_if(late).alias("late")))
 
 
 def publication_delay(spark: SparkSession, tables: str, delay_seconds: int = DELAY_SECONDS,
@@ -55,22 +44,11 @@ def publication_delay(spark: SparkSession, tables: str, delay_seconds: int = DEL
     """When each surge could first be published, and how long after its window ended.
 
     A surge closes at the broker time of the first record after which the
-    running maximum event time, minus the delay, reaches the window end.
-    The topic is decoded once into a narrow table; the surges and the
-    crossings (both small) are written once, since the as-of lookup reads
-    each of them twice.
+    largest event time, minus the delay, reaches the window end.
     """
-    arrivals, _ = _arrivals(spark, tables)
-    arrivals = materialize(arrivals, "arrivals")
-    seen = prior_maximum(arrivals, "event_second")
-    # Records that raised the running maximum: at most one per event second.
-    raised = seen.where(F.col("event_second").isNotNull()
-                        & (F.col("prior_max").isNull() | (F.col("event_second") > F.col("prior_max"))))
-    crossings = materialize(raised.select(F.col("event_second").alias("reached"), "broker_time"), "crossings")
-    found = materialize(surges(arrivals, threshold).withColumn(
-        "_needed", F.unix_seconds("window_end") + F.lit(delay_seconds)), "surges")
-    closed = first_crossing(found, crossings, at="_needed", value="reached", out="_closing")
-    closed_at = F.col("_closing.broker_time")
+    arrivals = materialize(_arrivals(spark, tables), "arrivals")
+    closed = surges(arrivals, threshold).join(window_closings(arrivals, delay_seconds), "window_end", "left")
+    closed_at = F.col("closing.broker_time")
     delay = (F.unix_micros(closed_at) - F.unix_micros(F.col("window_end"))) / F.lit(1_000_000.0)
     return closed.select("emoji_type", "window_start", "window_end", closed_at.alias("closed_at"),
                          delay.alias("delay_seconds"))
@@ -82,7 +60,7 @@ def arrival_delay_percentiles(spark: SparkSession, tables: str, accuracy: int =
     Percentiles are approximate (rank error about ``1/accuracy`` of the rows)
     and mergeable, so a hot category is summarised in parallel.
     """
-    arrivals = _arrivals(spark, tables)[0].where(F.col("event_time").isNotNull())
+    arrivals = _arrivals(spark, tables)
     delay = (F.unix_micros("broker_time") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     quantiles = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
     summary = arrivals.groupBy("emoji_type").agg(F.count(F.lit(1)).alias("rows"), quantiles.alias("_q"))

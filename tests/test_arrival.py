@@ -1,56 +1,28 @@
 import random
+from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
+import pytest
 
-from surgeline.operators.arrival import first_crossing, prior_maximum
+from surgeline.operators.arrival import window_closings
 
 
-def _brute_prior(rows):
-    order = sorted(range(len(rows)), key=lambda i: rows[i][:3])
-    best, out = None, {}
-    for i in order:
-        out[i] = best
-        v = rows[i][3]
-        if v is not None:
-            best = v if best is None else max(best, v)
-    return out
-
-
-def test_prior_maximum_matches_a_running_scan(spark):
-    rng = random.Random(7)
-    rows = []
-    for offset in range(400):
-        value = None if rng.random() < 0.1 else rng.randint(0, 1000)
-        rows.append((rng.randint(0, 50), rng.randint(0, 3), offset, value))
-    df = spark.createDataFrame([(i,) + r for i, r in enumerate(rows)],
-                               "i int, t long, p int, o long, v long")
-    got = {r.i: r.prior_max for r in prior_maximum(df, "v", order=("t", "p", "o"), slices=7).collect()}
-    assert got == _brute_prior(rows)
-
-
-def test_prior_maximum_of_one_slice_and_empty_input(spark):
-    df = spark.createDataFrame([(1, 0, 0, 5), (2, 0, 1, 3)], "t long, p int, o long, v long")
-    got = sorted((r.o, r.prior_max) for r in prior_maximum(df, "v", order=("t", "p", "o"), slices=1).collect())
-    assert got == [(0, None), (1, 5)]
-    empty = df.where(F.lit(False))
-    assert prior_maximum(empty, "v", order=("t", "p", "o"), slices=4).count() == 0
-
-
-def test_first_crossing_is_an_asof_lookup(spark):
-    thresholds = spark.createDataFrame([(1, 5), (2, 10), (3, 11), (4, 100)], "id int, need long")
-    crossings = spark.createDataFrame([(3, "x"), (10, "y"), (50, "z")], "reached long, at string")
-    found = first_crossing(thresholds, crossings, at="need", value="reached", out="hit")
-    got = {r.id: (r.hit.at if r.hit else None) for r in found.collect()}
-    assert got == {1: "y", 2: "y", 3: "z", 4: None}
+@pytest.mark.parametrize("stretch", [7, 3600])
+@pytest.mark.parametrize("delay", [0, 2, 5])
+def test_closing_record_matches_a_scan_in_arrival_order(spark, stretch, delay):
+    rng = random.Random(delay)
+    rows = [(rng.randint(0, 60), rng.randint(0, 2), offset, None if rng.random() < 0.1 else rng.choice([1, 9]) * rng.randint(0, 40))
+            for offset in range(120)]
+    df = spark.createDataFrame(rows, "t long, p int, o long, s long").selectExpr("t", "p", "o", "timestamp_seconds(s) AS event_time")
+    got = {int(r.window_end.timestamp()): r.closing and tuple(r.closing)
+           for r in window_closings(df, delay, order=("t", "p", "o"), stretch=stretch).collect()}
+    want = {}
+    for end in {s // 2 * 2 + 2 for *_, s in rows if s is not None}:
+        want[end] = next(((t, p, o) for t, p, o, s in sorted(rows, key=lambda r: r[:3]) if s is not None and s - delay >= end), None)
+    assert got == want
 
 
-def test_first_crossing_across_buckets(spark):
-    rng = random.Random(3)
-    reached = sorted(rng.sample(range(0, 5000), 60))
-    needs = [rng.randint(-10, 5200) for _ in range(200)]
-    thresholds = spark.createDataFrame(list(enumerate(needs)), "id int, need long")
-    crossings = spark.createDataFrame([(r, f"m{r}") for r in reached], "reached long, at string")
-    found = first_crossing(thresholds, crossings, at="need", value="reached", out="hit", bucket=97)
-    got = {r.id: (r.hit.at if r.hit else None) for r in found.collect()}
-    want = {i: next((f"m{r}" for r in reached if r >= n), None) for i, n in enumerate(needs)}
-    assert got == want
+def test_no_records_close_nothing(spark):
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    one = spark.createDataFrame([(1, 0, 0, at)], "t long, p int, o long, event_time timestamp")
+    assert [r.closing for r in window_closings(one, 2, order=("t", "p", "o")).collect()] == [None]
+    assert window_closings(one.limit(0), 2, order=("t", "p", "o")).count() == 0
