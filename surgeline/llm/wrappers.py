@@ -8,9 +8,10 @@ while text that never differs belongs to the template.  Aligning is a merge
 that may be done in any order, so every task infers wrappers from its own
 pages, and those of a host are merged afterwards.
 
-A page's main text is what stands in the slots of the wrapper's article.
-Where a host marks no article, it is what all slots hold, without the template
-and without parts that their tags or names mark as something else.
+A page's main text is what stands in the wrapper's slots, without the template
+and without parts that their tags or names mark as something else.  If the
+page itself marks an article, only slots in it count; how other pages of the
+host are marked does not matter.
 """
 
 from __future__ import annotations
@@ -131,21 +132,18 @@ def expression(wrapper: Wrapper) -> str:
 
 
 def main_text(page: str, wrapper: Wrapper) -> str:
-    """The main text's blocks, joined by two line ends."""
-    pages = wrapper.get("", [0])[0]
-    articles = sum(1 for path in wrapper if not beside(steps := tuple(path.split("/"))) and any(step.split(".")[0] in MAIN_TAGS for step in steps))
-    varies = any(text is None for _, _, text in wrapper.values())
-    kept = []
-    for path, text in blocks(page):
-        if beside(path):
-            continue
-        if articles:
-            if not any(step.split(".")[0] in MAIN_TAGS for step in path):
-                continue
-        elif varies and pages >= TEMPLATE_PAGES and (slot := wrapper.get("/".join(path) or "/")) and slot[2] == text and slot[0] >= TEMPLATE_PAGES:
-            continue
-        kept.append(text)
-    return "\n\n".join(kept)
+    """The main text's blocks, joined by two line ends.
+
+    A page whose whole text is template, such as one of many copies, keeps it.
+    """
+    found = [(path, text) for path, text in blocks(page) if not beside(path)]
+    found = [(path, text) for path, text in found if any(step.split(".")[0] in MAIN_TAGS for step in path)] or found
+
+    def template(path: tuple[str, ...], text: str) -> bool:
+        seen, _, always = wrapper.get("/".join(path) or "/", (0, False, None))
+        return seen >= TEMPLATE_PAGES and always == text
+
+    return "\n\n".join([text for path, text in found if not template(path, text)] or [text for _, text in found])
 
 
 def infer(pages: DataFrame) -> DataFrame:

@@ -100,6 +100,14 @@ def test_main_text_of_pages(spark):
     assert got == {1: "Head & more\n\nOne two three\n\nFour <5", 2: "", 3: ""} | {10 + i: f"Story {i}" for i in range(8)}
 
 
+def test_main_text_of_a_host_with_two_layouts(spark):
+    article = "<body><div id=top>Site name</div><article><h1>Title {0}</h1><p>Report {0}</p><div class=more>Read on</div></article></body>"
+    plain = "<body><div id=top>Site name</div><div class=body><p>Story {0}</p></div></body>"
+    rows = [(i, url and f"{url}/{i}", (article if i % 2 else plain).format(i)) for i, url in enumerate(["http://a.example"] * 12 + [None] * 12)]
+    got = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\n\nReport {i}" if i % 2 else f"Story {i}" for i in range(24)}
+
+
 def test_toxicity_on_held_out_english_documents(spark, data_root):
     """Other languages have some dozens of toxic examples at this size, too few to learn their words from."""
     labels, documents = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("labels", "documents"))
