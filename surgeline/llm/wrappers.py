@@ -34,6 +34,7 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<[!?/a-z][^>]*(?:>|\Z)
     |(?P<text>[^<]+|<)""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.IGNORECASE)
+LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_][\w-]*")
 # Elements that stand within a line of text, and those that have no end.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track".split())
@@ -46,28 +47,43 @@ TEMPLATE_PAGES = 5
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """The page's blocks of text in order: the path of open elements, and the text with its white space joined."""
+    """The page's blocks of text in order: the path of open elements, and the text with its white space joined.
+
+    Inline elements named as an aside, such as a share link, are left out of the block around them.
+    """
     path: list[str] = []
     held: list[str] = []
 
-    def text() -> str:
+    def ended() -> Iterator[tuple[tuple[str, ...], str]]:
         found = " ".join(html.unescape("".join(held)).split())
         held.clear()
-        return found
+        if found:
+            depth = len(path)
+            while depth and path[depth - 1].split(".")[0] in INLINE:
+                depth -= 1
+            yield tuple(path[:depth]), found
 
     for token in TOKEN.finditer(page):
         if token["text"]:
-            held.append(token["text"])
+            if not path or path[-1].split(".")[0] not in INLINE:
+                held.append(token["text"])
             continue
         tag = (token["tag"] or "").lower()
         if tag == "br":
             held.append(" ")
-        if not tag or tag in EMPTY and tag != "hr" or tag in INLINE and not _named_aside(token["rest"]):
+        if not tag or tag in EMPTY and tag != "hr":
+            continue
+        opened = [i for i, step in enumerate(path) if step.split(".")[0] == tag]
+        if tag in INLINE:
+            if token["end"] and opened:
+                if opened[-1] < len(path) - 1:
+                    yield from ended()
+                del path[opened[-1]:]
+            elif not token["end"] and not token["rest"].endswith("/") and (opened or _named_aside(token["rest"]) and not any(step.split(".")[0] == "pre" for step in path)):
+                path.append(".".join([tag, *sorted(_names(token["rest"]))]))
             continue
-        if found := text():
-            yield tuple(path), found
+        yield from ended()
         if token["end"]:
-            opened = [i for i, step in enumerate(path) if step.split(".")[0] == tag]
             if opened:
                 del path[opened[-1]:]
         elif tag != "hr":
@@ -77,21 +93,50 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
                 if like:
                     del path[like[0]:]
             path.append(".".join([tag, *sorted(_names(token["rest"]))]))
-    if found := text():
-        yield tuple(path), found
+    yield from ended()
 
 
 def _names(attributes: str) -> set[str]:
-    return {word for match in NAMES.findall(attributes or "") for word in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", "".join(match)).lower())}
+    """The words of an element's class, id and role, without what it only says to have or lack (``has-sidebar``)."""
+    values = (re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(match)).lower() for match in NAMES.findall(attributes or ""))
+    return {word for value in values for word in re.findall(r"[a-z]+", LAYOUT.sub(" ", value))}
 
 
 def _named_aside(attributes: str) -> bool:
     return bool(attributes) and not ASIDE_NAMES.isdisjoint(_names(attributes))
 
 
-def beside(path: tuple[str, ...]) -> bool:
-    """Whether tags or names mark a part of the page as something other than its main text."""
-    return any(not ASIDE_TAGS.isdisjoint(step.split(".")[:1]) or not ASIDE_NAMES.isdisjoint(step.split(".")[1:]) for step in path)
+def beside(path: tuple[str, ...], outer: int = 0) -> bool:
+    """Whether tags or names mark a part of the page as something other than its main text.
+
+    Names of the whole page and of the ``outer`` first elements of the path do not count.
+    """
+    for i, (tag, *names) in enumerate(step.split(".") for step in path):
+        if tag in ASIDE_TAGS or i >= outer and tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names):
+            return True
+    return False
+
+
+def _article(path: tuple[str, ...]) -> int | None:
+    """Where in the path the outermost article stands."""
+    return next((i for i, step in enumerate(path) if step.split(".")[0] in MAIN_TAGS), None)
+
+
+def _candidates(page: str) -> list[tuple[tuple[str, ...], str]]:
+    """Blocks that the page's own tags and names leave as main text.
+
+    Names such as ``right-sidebar`` may also describe the element around
+    everything.  So they do not set aside an article that holds more text than
+    the rest of the page, nor all of a page's text.
+    """
+    found = list(blocks(page))
+    clear = [(path, text) for path, text in found if not beside(path)]
+    if inside := [(path, text) for path, text in clear if _article(path) is not None]:
+        return inside
+    within = [(path, text) for path, text in found if (at := _article(path)) is not None and not beside(path, at)]
+    if sum(len(text) for _, text in within) > sum(len(text) for _, text in clear):
+        return within
+    return clear or [(path, text) for path, text in found if not beside(path, len(path))]
 
 
 # A wrapper maps the path of each element that holds text to: pages that have
@@ -136,8 +181,7 @@ def main_text(page: str, wrapper: Wrapper) -> str:
 
     A page whose whole text is template, such as one of many copies, keeps it.
     """
-    found = [(path, text) for path, text in blocks(page) if not beside(path)]
-    found = [(path, text) for path, text in found if any(step.split(".")[0] in MAIN_TAGS for step in path)] or found
+    found = _candidates(page)
 
     def template(path: tuple[str, ...], text: str) -> bool:
         seen, _, always = wrapper.get("/".join(path) or "/", (0, False, None))

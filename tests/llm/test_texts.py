@@ -108,6 +108,20 @@ def test_main_text_of_a_host_with_two_layouts(spark):
     assert got == {i: f"Title {i}\n\nReport {i}" if i % 2 else f"Story {i}" for i in range(24)}
 
 
+@pytest.mark.parametrize("page, wanted", [
+    ("<article><p>One <span class=share>Share <span>it</span></span> two <b>three</b></p><p>Four</p></article>", "One two three\n\nFour"),
+    ("<article><a class='share'>Share</a><p>One</p><a class=share><div>Share</div>now</a><p>Two</p></article>", "One\n\nTwo"),
+    ("<article><pre>x = 1 <span class=comment># one</span></pre></article>", "x = 1 # one"),
+    ("<body class='has-sidebar'><p>One</p><div class=sidebar>Side</div></body>", "One"),
+    ("<html class=ads><body class=sidebar><article><p>One</p></article></body></html>", "One"),
+    ("<a>Skip</a><div class='right-sidebar'><article><p>A longer story</p><div class=ad>Buy</div></article><div class=comments><article class=comment>Me too</article></div></div>", "A longer story"),
+    ("<div class=body>A longer story</div><div class=related><article>Other</article></div>", "A longer story"),
+    ("<div class='page-with-sidebar'><p>One</p><div class=sidebar>Side</div></div>", "One"),
+])
+def test_names_set_aside_only_what_they_name(page, wanted):
+    assert wrappers.main_text(page, wrappers.page_wrapper(page)) == wanted
+
+
 def test_toxicity_on_held_out_english_documents(spark, data_root):
     """Other languages have some dozens of toxic examples at this size, too few to learn their words from."""
     labels, documents = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("labels", "documents"))
