@@ -13,6 +13,9 @@ buckets travel to the vectors, which stay where they are read: a task hashes
 its vectors, compares those in visited buckets, and passes on only the nearest
 ones of each query.  So no bucket is ever gathered, however full it is.
 
+A query that lies far from the rest may find fewer neighbours in its buckets
+than asked for.  Such queries are compared with every vector afterwards.
+
 The step's width follows from the distances in a sample of at most
 ``SAMPLE`` vectors; every vector is hashed.
 """
@@ -27,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from surgeline.config import materialize
 from surgeline.llm.frames import table
 
 FUNCTIONS = 6
@@ -88,7 +92,7 @@ class HashTables:
 
 
 def _nearest(shipped, count: int):
-    """The nearest candidates of each query among a task's vectors, batch by batch."""
+    """The nearest candidates of each query among a task's vectors, batch by batch; all are candidates without hash tables."""
     def run(batches):
         tables, ids, queries, visits = shipped.value
         best = [(np.zeros(0), np.zeros(0, np.int64))] * len(ids)
@@ -99,8 +103,8 @@ def _nearest(shipped, count: int):
             if not len(names):
                 continue
             squares = (vectors ** 2).sum(axis=1)
-            met: dict[int, list[np.ndarray]] = {}
-            for buckets, visiting in zip(tables.buckets(tables.steps(vectors)).T, visits):
+            met: dict[int, list[np.ndarray]] = {} if tables else {query: [np.arange(len(names))] for query in range(len(ids))}
+            for buckets, visiting in zip(tables.buckets(tables.steps(vectors)).T, visits) if tables else ():
                 order = np.argsort(buckets, kind="stable")
                 found, starts = np.unique(buckets[order], return_index=True)
                 for bucket, rows in zip(found.tolist(), np.split(order, starts[1:])):
@@ -124,36 +128,61 @@ def _nearest(shipped, count: int):
     return run
 
 
+def _blocks(asked: DataFrame):
+    """Dimensions, ids and vectors of the queries, in blocks of about ``QUERY_BLOCK``."""
+    for dimensions, n in sorted((r["size"], r["count"]) for r in asked.groupBy("size").count().collect()):
+        blocks = math.ceil(n / QUERY_BLOCK)
+        for block in range(blocks):
+            part = asked.where((F.col("size") == dimensions) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)).select("vec_id", "vector").distinct().toArrow()
+            if len(part):
+                yield dimensions, part.column(0).to_numpy(), _matrix(part.column(1).combine_chunks())
+
+
+def _compare(vectors: DataFrame, blocks, count: int) -> DataFrame | None:
+    """``query_id, rank, vec_id, score`` of the nearest candidates; ``blocks`` holds what ``_nearest`` needs for each block of queries."""
+    spark, found = vectors.sparkSession, None
+    for block in blocks:
+        near = vectors.mapInArrow(_nearest(spark.sparkContext.broadcast(block), count), "query_id long, vec_id long, score double")
+        found = near if found is None else found.union(near)
+    if found is None:
+        return None
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+
 def search(vectors: DataFrame, queries: DataFrame, count: int = NEAREST) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest vectors found for each query, by Euclidean distance.
 
-    Both tables have ``vec_id`` and ``embedding``.  A query is not its own
-    neighbour; ties go to the smaller ``vec_id``.  Vectors that are null, zero
-    or hold null or non-finite values take no part, and vectors of different
-    lengths are never compared.
+    Both tables have ``vec_id`` and ``embedding``.  Every query gets ``count``
+    neighbours, or all other vectors if there are fewer.  A query is not its
+    own neighbour; ties go to the smaller ``vec_id``.  Vectors that are null,
+    zero or hold null or non-finite values take no part, and vectors of
+    different lengths are never compared.
     """
-    spark = vectors.sparkSession
     all_vectors, asked = usable(vectors).withColumn("size", F.size("vector")), usable(queries).withColumn("size", F.size("vector"))
-    found = None
-    for dimensions, n in sorted((r["size"], r["count"]) for r in asked.groupBy("size").count().collect()):
-        sample = _matrix(all_vectors.where(F.col("size") == dimensions).orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(SAMPLE).toArrow().column(0).combine_chunks())
-        apart = np.sqrt(((sample[1:] - sample[:-1]) ** 2).sum(axis=1))
-        tables = HashTables(dimensions, WIDTH * (float(np.median(apart[apart > 0])) if (apart > 0).any() else 1.0))
-        blocks = math.ceil(n / QUERY_BLOCK)
-        for block in range(blocks):
-            part = asked.where((F.col("size") == dimensions) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)).select("vec_id", "vector").distinct().toArrow()
-            ids, points = part.column(0).to_numpy(), _matrix(part.column(1).combine_chunks())
+
+    def hashed():
+        known: dict[int, HashTables] = {}
+        for dimensions, ids, points in _blocks(asked):
+            if dimensions not in known:
+                sample = _matrix(all_vectors.where(F.col("size") == dimensions).orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(SAMPLE).toArrow().column(0).combine_chunks())
+                apart = np.sqrt(((sample[1:] - sample[:-1]) ** 2).sum(axis=1))
+                known[dimensions] = HashTables(dimensions, WIDTH * (float(np.median(apart[apart > 0])) if (apart > 0).any() else 1.0))
+            tables = known[dimensions]
             visits: list[dict[int, list[int]]] = [{} for _ in range(TABLES)]
             for query, steps in enumerate(tables.steps(points)):
                 for at in range(TABLES):
                     for bucket in tables.probes(steps[at]):
                         visits[at].setdefault(bucket, []).append(query)
-            near = all_vectors.mapInArrow(_nearest(spark.sparkContext.broadcast((tables, ids, points, visits)), count), "query_id long, vec_id long, score double")
-            found = near if found is None else found.union(near)
+            yield tables, ids, points, visits
+
+    found = _compare(all_vectors, hashed(), count)
     if found is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    found = materialize(found, "neighbours")
+    served = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
+    exact = _compare(all_vectors, ((None, ids, points, None) for _, ids, points in _blocks(asked.join(served, "vec_id", "left_anti"))), count)
+    return found if exact is None else found.join(served.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(*found.columns).union(exact)
 
 
 def hundredth_queries(spark: SparkSession, folder: str) -> DataFrame:

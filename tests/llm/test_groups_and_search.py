@@ -90,8 +90,18 @@ def test_neighbours_reach_nine_tenths_of_exact_search(spark):
     assert hits >= 0.9 * 300
 
 
+def test_vectors_far_from_the_rest_have_all_their_neighbours(spark):
+    points = np.random.default_rng(3).normal(size=(300, 16))
+    points[::100] *= [[1000], [50], [7]]
+    vectors = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = neighbours.search(vectors, vectors.where("vec_id % 50 = 0")).toPandas()
+    assert got.groupby("query_id")["rank"].apply(sorted).to_dict() == {q: list(range(1, 11)) for q in range(0, 300, 50)}
+    apart = np.sqrt(((points - points[0]) ** 2).sum(axis=1))
+    assert got[got.query_id == 0].sort_values("rank").vec_id.tolist() == np.argsort(apart)[1:11].tolist()
+
+
 def test_fewer_neighbours_than_asked_and_ties(spark):
     vectors = spark.createDataFrame([(i, [1.0, float(i == 4)]) for i in range(5)], "vec_id long, embedding array<float>")
     got = neighbours.search(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
-    assert [r.vec_id for r in got][:3] == [1, 2, 3]
+    assert [(r.rank, r.vec_id) for r in got] == [(1, 1), (2, 2), (3, 3), (4, 4)]
     assert neighbours.search(vectors.limit(0), vectors.limit(0)).count() == 0
