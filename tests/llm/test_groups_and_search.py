@@ -1,5 +1,7 @@
 """Similarity operators against brute force, on made-up rows."""
 
+import itertools
+import math
 import random
 
 import numpy as np
@@ -75,6 +77,23 @@ def test_overlaps_tolerate_two_other_words_in_thirteen(spark):
     assert decontamination.overlaps(spark.createDataFrame(rows, DOCS), bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_inside_long_documents(spark):
+    around, items = _texts(11, 1, 40)[0], {size: [f"i{size}x{at}" for at in range(size)] for size in range(1, 13)}
+    rows, wanted = [], set()
+    for size, item in items.items():
+        spare = size - math.ceil(size * 0.8)
+        for others in range(spare + 2):
+            for places in itertools.combinations(range(size), others):
+                part = ["other" if at in places else word for at, word in enumerate(item)]
+                rows.append((len(rows), f"{around} {' '.join(part)} {around}", None))
+                if others <= spare:
+                    wanted.add((len(rows) - 1, size))
+    rows += [(9000, "我们昨天在北京的学校里学习了很多新的汉字。", None), (9001, "我们昨天在上海工作。", None)]
+    bench = spark.createDataFrame([(size, " ".join(item)) for size, item in items.items()] + [(50, "北京的学校")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.overlaps(spark.createDataFrame(rows, DOCS), bench).collect()}
+    assert got == wanted | {(9000, 50)}
+
+
 def test_neighbours_reach_nine_tenths_of_exact_search(spark):
     points = np.random.default_rng(2).normal(size=(3000, 64))
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)] + [(9000, None), (9001, [0.0] * 64), (9002, [float("nan")] * 64), (9003, [None] * 64), (9100, [1.0, 2.0])]
