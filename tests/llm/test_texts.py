@@ -131,6 +131,13 @@ def test_toxicity_on_held_out_english_documents(spark, data_root):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+@pytest.mark.xfail(reason="most toxic German and French documents are missed", raises=AssertionError, strict=True)
+def test_toxicity_on_all_held_out_documents(spark, data_root):
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    rows = toxicity.document_scores(spark, f"{data_root}/sf0.1").where("held_out").join(labels, "doc_id").select("predicted", "toxic").collect()
+    assert sum(r.predicted == r.toxic for r in rows) >= 0.97 * len(rows)
+
+
 def test_toxicity_without_labels_or_documents(spark):
     docs, labels = spark.createDataFrame([(1, None, 1), (2, "a", 1)], DOCS), spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit(docs, labels)
