@@ -14,6 +14,7 @@ import json
 import os
 import re
 from functools import cached_property, lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from surgeline.llm.frames import extend, slices, table, whole_text, with_columns
 
 VOCABULARY = "word_bpe_49k.json"
 # Words and fragments that a worker remembers before it starts afresh.
 REMEMBERED = 600_000
-# Every vocabulary's splitter takes these as white space.
-_words = re.compile(r"[^\t-\r ]+").findall
+_blank = re.compile(r"[\t-\r]").sub
 
 
 def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -42,57 +43,72 @@ class FragmentEncoder:
 
     def __init__(self, content: str):
         self.tokenizer = Tokenizer.from_str(content)
-        model = json.loads(content)["model"]
-        self.suffix = model["end_of_word_suffix"] or ""
+        parts = json.loads(content)
+        model, suffix = parts["model"], parts["model"]["end_of_word_suffix"]
         special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.special = {text: np.array([i], "<i4").tobytes() for text, i in special.items()}
-        self.parts = re.compile(f"({'|'.join(map(re.escape, special))})").split if special else lambda text: [text]
+        self.parts = re.compile(f"({'|'.join(map(re.escape, special))})").split
+        # A word never holds a space, so none is taken for a special token.
+        self.special = {f" {text}": np.array([i], "<i4").tobytes() for text, i in special.items()}
+        # The vocabulary's own pattern finds the words of printable ASCII text; what holds anything else is left to the library.
+        pattern = parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\p{L}", "a-zA-Z").replace(r"\p{N}", "0-9")
+        self.plain, self.mixed = re.compile(pattern).findall, re.compile(f"[!-~]*[^ -~][^ ]*|{pattern}").findall
         # A token's text has one character for each byte that it covers.
-        covered = (token.removesuffix(self.suffix) for token in model["vocab"])
+        covered = (token.removesuffix(suffix) for token in model["vocab"])
         self.joined = {token[i:i + 2] for token in covered for i in range(len(token) - 1)}
         # The last fragment of a word carries the mark of a word's end, the others don't.
-        self.last = self.tokenizer.model.tokenize
-        self.inner = BPE(model["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]).tokenize
-        self.words: dict[str, bytes] = {}
-        self.fragments: dict[tuple[str, bool], bytes] = {}
+        self.last = Tokenizer(self.tokenizer.model)
+        self.last.pre_tokenizer = WhitespaceSplit()
+        self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(suffix) for i in range(self.tokenizer.get_vocab_size())])
+        self.inner = BPE(model["vocab"], [tuple(merge) for merge in model["merges"]]).tokenize
+        self.words: dict[str, bytes] = dict(self.special)
+        self.fragments: dict[str, bytes] = {}
 
     def cut(self, word: str) -> list[str]:
         """A word's fragments: it is cut between bytes that no token holds side by side."""
+        if self.joined.issuperset(map(add, word, word[1:])):
+            return [word]
         ends = [i for i in range(1, len(word)) if word[i - 1:i + 1] not in self.joined]
         return [word[a:b] for a, b in zip([0, *ends], [*ends, len(word)])]
 
-    def _fragment(self, fragment: str, last: bool) -> bytes:
-        ids = self.fragments.get((fragment, last))
-        if ids is None:
-            ids = np.array([t.id for t in (self.last if last else self.inner)(fragment)], "<i4").tobytes()
-            self.fragments[fragment, last] = ids
-        return ids
-
-    def _word(self, text: str) -> bytes:
-        """Ids of a stretch of text without white space."""
-        plain = text.lower() if text.isascii() else self.tokenizer.normalizer.normalize_str(text)
+    def _split(self, text: str) -> list[str]:
+        """A text's words, and its special tokens with a space before them."""
         out = []
-        for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
-            *inner, last = self.cut(word)
-            out += [self._fragment(f, False) for f in inner]
-            out.append(self._fragment(last, True))
-        return b"".join(out)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian 32-bit integers."""
+        for at, part in enumerate(self.parts(text)):
+            if at % 2:
+                out.append(f" {part}")
+            else:
+                part = _blank(" ", part).lower() if part.isascii() else self.tokenizer.normalizer.normalize_str(part)
+                out += (self.plain if part.isascii() and part.isprintable() else self.mixed)(part)
+        return out
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words by their fragments, and all new last fragments in one go."""
+        cut = {}
+        for word in words:
+            plain = [word] if word.isascii() and word.isprintable() else [part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+            cut[word] = [self.cut(part) for part in plain]
+        new = list({fragments[-1] for parts in cut.values() for fragments in parts}.difference(self.fragments))
+        ids = np.array(self.last.encode_batch_fast([" ".join(new)])[0].ids, "<i4")
+        raw, start = ids.tobytes(), 0
+        for fragment, end in zip(new, ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()):
+            self.fragments[fragment] = raw[start:end]
+            start = end
+        for word, parts in cut.items():
+            self.words[word] = b"".join([self._inner(inner) + self.fragments[last] for *inner, last in parts])
+
+    def _inner(self, fragments: list[str]) -> bytes:
+        return np.array([t.id for fragment in fragments for t in self.inner(fragment)], "<i4").tobytes() if fragments else b""
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each whole text as little-endian 32-bit integers."""
         if len(self.words) + len(self.fragments) > REMEMBERED:
-            self.words.clear()
-            self.fragments.clear()
-        known, out = self.words, []
-        for part in self.parts(text):
-            if part in self.special:
-                out.append(self.special[part])
-                continue
-            words = _words(part)
-            for word in set(words).difference(known):
-                known[word] = self._word(word)
-            out += [known[word] for word in words]
-        return b"".join(out)
+            self.words, self.fragments = dict(self.special), {}
+        split = [self._split(text) for text in texts]
+        new = set().union(*split).difference(self.words)
+        if new:
+            self._learn(new)
+        known = self.words.__getitem__
+        return [b"".join(map(known, words)) for words in split]
 
     @cached_property
     def tokens(self) -> list[str]:
@@ -115,9 +131,9 @@ def encode(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFra
     content = documents.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_folder))
 
     def run(batches):
-        to_ids = encoder(content.value).encode
+        tokens = encoder(content.value)
         for rows in slices(batches, "text"):
-            raw = [to_ids(text or "") for text in rows.column("text").to_pylist()]
+            raw = tokens.encode([text or "" for text in rows.column("text").to_pylist()])
             ends = np.cumsum([0, *(len(ids) // 4 for ids in raw)]).astype(np.int32)
             yield extend(rows, ids=pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(raw), "<i4"))))
 
