@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ EVENT_FIELDS = ("user_id", "emoji_type", "timestamp")
 EVENT_SCHEMA = "user_id string, emoji_type string, timestamp string"
 # Event JSON as its senders' own parsers take it.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "end_of_text"
+# Names the element that follows a decoded text; new in every process, so no sender can put it into a text.
+END_MARK = f"end_{uuid.uuid4().hex}"
 RESULT_FIELDS = ("emoji_type", "count", "window_start", "window_end")
 RESULT_SCHEMA = "emoji_type string, count bigint, window_start timestamp, window_end timestamp"
 

@@ -21,9 +21,19 @@ def registry_ids(users: DataFrame) -> DataFrame:
     return users.select("user_id").where(F.col("user_id").isNotNull())
 
 
-def admit_users(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Keep events whose ``user_id`` is registered (a semi join: no duplicates)."""
-    return events.join(registry_ids(users), "user_id", "left_semi").select(*events.columns)
+def admit_users(events: DataFrame, users: DataFrame, spread: int = 1) -> DataFrame:
+    """Keep events whose ``user_id`` is registered (a semi join: no duplicates).
+
+    A batch join splits a hot user by itself; a stream's joins can't.  ``spread``
+    deals each user's events out over so many keys instead, and repeats the
+    registry for each of them, so no task gets all events of one user.
+    """
+    known = registry_ids(users)
+    if spread == 1:
+        return events.join(known, "user_id", "left_semi").select(*events.columns)
+    dealt = events.withColumn("_share", F.pmod(F.xxhash64(*events.columns), F.lit(spread)).cast("int"))
+    shares = known.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("_share"))
+    return dealt.join(shares, ["user_id", "_share"], "left_semi").select(*events.columns)
 
 
 def reject_users(events: DataFrame, users: DataFrame) -> DataFrame:

@@ -72,11 +72,10 @@ def published_results(spark: SparkSession, tables: str) -> DataFrame:
     return _read_results(spark, paths["results"])
 
 
-def _recorded_view(spark: SparkSession, tables: str, show: bool) -> DataFrame:
+def _recorded_view(spark: SparkSession, tables: str) -> DataFrame:
     work = work_area(spark, "running-view")
     surges = agg.topic_surge_stream(stream_table(spark, tables, "event_topic"))
-    query = agg.start_running_view(surges, f"{work}/view", f"{work}/checkpoint", trigger=None, show=show)
-    runner.await_done(query)
+    runner.await_done(agg.start_running_view(surges, f"{work}/view", f"{work}/checkpoint", trigger=None))
     return spark.read.schema(VIEW_SCHEMA).parquet(f"{work}/view")
 
 
@@ -86,19 +85,28 @@ def _largest_printed(view: DataFrame) -> DataFrame:
 
 def running_surge_view(spark: SparkSession, tables: str) -> DataFrame:
     """Update-mode counts above the threshold, reduced to the largest per window and category."""
-    return _largest_printed(_recorded_view(spark, tables, show=False)).select(
+    return _largest_printed(_recorded_view(spark, tables)).select(
         "emoji_type", "window_start", "window_end", "count")
 
 
+def _print_surges(spark: SparkSession, tables: str) -> tuple[int, int]:
+    """Print the running view with the console sink; the number of rows printed and the sum of their counts."""
+    surges = agg.topic_surge_stream(stream_table(spark, tables, "event_topic"))
+    counted = surges.observe("printed", F.count(F.lit(1)).alias("rows"), F.sum("count").alias("total"))
+    query = runner.await_done(agg.start_console(counted, work_area(spark, "console"), trigger=None))
+    printed = [progress.observedMetrics["printed"] for progress in query.recentProgress if "printed" in progress.observedMetrics]
+    return sum(batch.rows for batch in printed), sum(batch.total or 0 for batch in printed)
+
+
 def console_surge_view(spark: SparkSession, tables: str) -> DataFrame:
-    """The printed running view (untruncated), reduced to the largest count printed."""
-    return _largest_printed(_recorded_view(spark, tables, show=True)).select(*RESULT_COLUMNS)
+    """Print the running view, untruncated; the same view recorded, reduced to the largest count printed."""
+    _print_surges(spark, tables)
+    return _largest_printed(_recorded_view(spark, tables)).select(*RESULT_COLUMNS)
 
 
 def console_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Print the running view, untruncated; report rows printed and their count total."""
-    printed = _recorded_view(spark, tables, show=True)
-    return printed.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("count"), F.lit(0)).alias("total"))
+    return spark.createDataFrame([_print_surges(spark, tables)], "rows long, total long")
 
 
 def _publish(spark: SparkSession, tables: str, work: str) -> dict:

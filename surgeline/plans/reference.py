@@ -315,3 +315,23 @@ lags AS (
 SELECT subscriber_topic, count(lag) AS delivered, (SELECT count(*) FROM published) - count(lag) AS undelivered,
        quantile_disc(lag, 0.5) AS median_lag, quantile_disc(lag, 0.99) AS p99_lag, max(lag) AS max_lag
 FROM (SELECT DISTINCT subscriber_topic FROM fanout_routes) LEFT JOIN lags USING (subscriber_topic) GROUP BY ALL"""
+
+# Live jobs, given all data and closed by its end.
+SERVICE_MESSAGES = f"""{END_TO_END_FEEDS[:END_TO_END_FEEDS.index("SELECT r.subscriber_topic")].rstrip()}, {_MESSAGES}
+SELECT 'main_publisher_topic' AS topic, emoji_type AS record_key, value AS record_value FROM messages
+UNION ALL SELECT topic, NULL, value FROM messages CROSS JOIN (
+  SELECT DISTINCT cluster_topic AS topic FROM fanout_routes UNION ALL SELECT DISTINCT subscriber_topic FROM fanout_routes)"""
+
+DISTINCT_REACTIONS = f"WITH {timed_topic_cte()} SELECT DISTINCT record_value, event_time FROM timed WHERE event_time IS NOT NULL"
+
+UNCONFIRMED_REQUESTS = f"""WITH {REQUESTS_CTE}
+SELECT request_id, received_at, user_id, category AS emoji_type FROM flagged f
+WHERE registered AND NOT EXISTS (SELECT 1 FROM topic_sends s WHERE s.request_id = f.request_id AND s.appended_at <= f.received_at + INTERVAL 2 MINUTE)"""
+
+LATE_EVENTS = f"""WITH {_DELIVERED}
+SELECT topic_partition, record_offset, emoji_type, event_time FROM marked
+WHERE NOT first_delivery AND epoch(window_end) <= (SELECT w FROM watermark)"""
+
+OPEN_WINDOWS = f"""WITH {_DELIVERED}
+SELECT emoji_type, window_start, window_end, count(*) AS "count" FROM marked
+WHERE first_delivery AND epoch(window_end) > (SELECT w FROM watermark) GROUP BY ALL"""

@@ -51,18 +51,17 @@ def as_messages(df: DataFrame, key: str | None = "key", value: str = "value", to
     return df.select(*columns)
 
 
-def kafka_writer(df: DataFrame, servers: str, topic: str | None = None, linger_ms: int | None = None,
-                 options: dict | None = None) -> DataStreamWriter:
-    """A Kafka stream writer for messages.
+def sink_options(servers: str, topic: str | None = None, linger_ms: int | None = None, options: dict | None = None) -> dict[str, str]:
+    """Options of a Kafka sink.
 
     Leave ``topic`` unset when rows carry their own ``topic`` column (fan-out):
     the option would override the column.
     """
-    writer = as_messages(df).writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    if topic:
-        writer = writer.option("topic", topic)
-    if linger_ms is not None:
-        writer = writer.option("kafka.linger.ms", str(linger_ms))
-    for key, value in (options or {}).items():
-        writer = writer.option(key, value)
-    return writer
+    named = {"kafka.bootstrap.servers": servers, "topic": topic, "kafka.linger.ms": None if linger_ms is None else str(linger_ms)}
+    return {name: value for name, value in named.items() if value is not None} | (options or {})
+
+
+def kafka_writer(df: DataFrame, servers: str, topic: str | None = None, linger_ms: int | None = None,
+                 options: dict | None = None) -> DataStreamWriter:
+    """A Kafka stream writer for messages; see ``sink_options``."""
+    return as_messages(df).writeStream.format("kafka").options(**sink_options(servers, topic, linger_ms, options))

@@ -74,31 +74,19 @@ def start_publisher(surge_df: DataFrame, results: str, checkpoint: str,
     return runner.start(writer, checkpoint, trigger)
 
 
-def start_running_view(surge_df: DataFrame, record: str | None, checkpoint: str,
-                       trigger: str | None = PUBLISH_TRIGGER, show: bool = True,
-                       rows: int = ALL_ROWS) -> StreamingQuery:
-    """Update-mode view: each micro-batch prints the surges whose count changed.
+def start_running_view(surge_df: DataFrame, record: str, checkpoint: str,
+                       trigger: str | None = PUBLISH_TRIGGER) -> StreamingQuery:
+    """Update-mode view: each micro-batch records the surges whose count changed.
 
-    With ``record`` set, the printed rows are also kept (one folder per
-    batch, so a retried batch overwrites itself rather than repeating).
+    Each batch has a folder of its own, so a retried batch overwrites itself
+    rather than repeating.
     """
     view = surge_df.select("emoji_type", "count", "window_start", "window_end")
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        if show and record:
-            batch = batch.persist()
-        if show:
-            print("-------------------------------------------")
-            print(f"Batch: {batch_id}")
-            print("-------------------------------------------")
-            batch.show(rows, truncate=False)
-        if record:
-            batch.write.mode("overwrite").parquet(f"{record}/batch={batch_id}")
-        if show and record:
-            batch.unpersist()
-
-    writer = view.writeStream.outputMode("update").foreachBatch(emit)
-    return runner.start(writer, checkpoint, trigger)
+        batch.write.mode("overwrite").parquet(f"{record}/batch={batch_id}")
+
+    return runner.start(view.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)
 
 
 def start_console(surge_df: DataFrame, checkpoint: str, trigger: str | None = PUBLISH_TRIGGER,

@@ -65,10 +65,28 @@ def subscriber_lines(feed: DataFrame) -> DataFrame:
     return feed.select("topic", "value", subscriber_line().alias("line"))
 
 
+def print_lines(batch: DataFrame) -> None:
+    """Print a batch's ``line`` column, one partition at a time."""
+    for row in batch.select("line").toLocalIterator():
+        print(row.line)
+
+
 def start_subscriber(feed: DataFrame, printed: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Print every message of one feed as a line (a text sink of lines)."""
-    writer = subscriber_lines(feed).select("line").writeStream.format("text").option("path", printed)
-    return runner.start(writer, checkpoint, trigger)
+    """Print every message of one feed as a line, and keep the printed lines as text files.
+
+    Each micro-batch keeps its lines in a folder of its own, so that a retried
+    batch replaces them.
+    """
+    spark = feed.sparkSession
+    spark.createDataFrame([], "line string").write.mode("overwrite").text(f"{printed}/batch=-1")  # readable before the first message
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        print_lines(batch)
+        batch.write.mode("overwrite").text(f"{printed}/batch={batch_id}")
+        batch.unpersist()
+
+    return runner.start(subscriber_lines(feed).select("line").writeStream.foreachBatch(emit), checkpoint, trigger)
 
 
 class HttpEndpoint:

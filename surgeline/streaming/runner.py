@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 # emit their last windows.
 END_OF_STREAM_SECONDS = 10**12
 MARKER_SCHEMA = "event_time timestamp"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def write_end_marker(spark: SparkSession, control: str) -> None:
@@ -51,26 +52,32 @@ def control_stream(spark: SparkSession, control: str) -> DataFrame:
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = None,
-          query_name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+          query_name: str | None = None, state_partitions: int | None = None, large_state: bool = False) -> StreamingQuery:
     """Start a query on its own checkpoint; ``trigger=None`` means availableNow.
 
     A stateful query keeps its state in as many partitions as shuffles had
     when it first started, fixed by the checkpoint from then on: the
     session's ``spark.sql.shuffle.partitions``, or ``state_partitions``.
+    ``large_state`` keeps state on disk, for more keys than fit into memory.
     """
     spark = SparkSession.active()
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    if state_partitions is None:
-        return writer.start()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    wanted = {}
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if large_state:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    previous = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
-        return writer.start()
+        return writer.start()  # the query keeps the settings it was started with
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def await_done(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
@@ -94,8 +101,8 @@ def _past_marker(progress) -> bool:
     return watermark.startswith("+")
 
 
-def drain_and_stop(query: StreamingQuery, timeout: float | None = None, poll: float = 0.2) -> StreamingQuery:
-    """Stop a triggered query once it has emitted everything the marker closed."""
+def pass_end_marker(query: StreamingQuery, timeout: float | None = None, poll: float = 0.2) -> StreamingQuery:
+    """Wait until a triggered query has emitted everything that the end-of-stream marker closed."""
     query.processAllAvailable()
     deadline = None if timeout is None else time.monotonic() + timeout
     while not _past_marker(query.lastProgress):
@@ -105,5 +112,10 @@ def drain_and_stop(query: StreamingQuery, timeout: float | None = None, poll: fl
             query.stop()
             raise TimeoutError("streaming query did not pass the end-of-stream marker")
         time.sleep(poll)
-    query.stop()
+    return query
+
+
+def drain_and_stop(query: StreamingQuery, timeout: float | None = None, poll: float = 0.2) -> StreamingQuery:
+    """Stop a triggered query once it has emitted everything the marker closed."""
+    pass_end_marker(query, timeout, poll).stop()
     return query

@@ -6,7 +6,7 @@ import math
 
 import pandas as pd
 
-TABLES = ("ingest_requests", "event_topic", "registered_users", "emoji_categories", "fanout_routes", "surge_topic", "feed_deliveries")
+TABLES = ("ingest_requests", "event_topic", "registered_users", "emoji_categories", "fanout_routes", "surge_topic", "feed_deliveries", "topic_sends")
 
 
 def duckdb_rows(sql: str, tables: str) -> pd.DataFrame:

@@ -47,7 +47,7 @@ def test_append_and_update_replay(spark, scratch):
         writer = appended.writeStream.outputMode("append").format("parquet").option("path", f"{scratch}/append")
         runner.await_done(runner.start(writer, f"{scratch}/append-checkpoint"))
         view = start_running_view(surge_stream(spark.readStream.schema(SCHEMA).parquet(source), settings=settings),
-                                  f"{scratch}/update", f"{scratch}/update-checkpoint", trigger=None, show=False)
+                                  f"{scratch}/update", f"{scratch}/update-checkpoint", trigger=None)
         runner.await_done(view)
 
         now_append = _triples(spark.read.parquet(f"{scratch}/append"))
