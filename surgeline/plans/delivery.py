@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from surgeline.config import materialize, work_area
 from surgeline.functions.codec import decode_object, format_subscriber_lines, result_json, utf8_text, webhook_envelope
 from surgeline.operators.fanout import fan_out_clusters, fan_out_subscribers
+from surgeline.operators.quantiles import delay_percentiles
 from surgeline.plans.topic import topic_surges
 from surgeline.sources.feeds import read_feed, write_feed
 from surgeline.sources.tables import read_table
@@ -104,32 +105,19 @@ def _surges_named_in(rows: DataFrame, text: str, at: str, *keep: str) -> DataFra
 def fanout_lag(spark: SparkSession, tables: str) -> DataFrame:
     """Per subscriber feed: surges delivered and not, and median, 99th percentile and largest lag in seconds.
 
-    The percentiles are exact lags.  Lags are counted per microsecond and the
-    counts summed up per millisecond first, so no task sorts all lags of a feed.
+    The percentiles are exact lags.
     """
     topic = read_table(spark, tables, "surge_topic").select("broker_time", utf8_text("record_value").alias("record_value"))
     published = materialize(_surges_named_in(topic, "record_value", "broker_time"), "published-surges")
     received = _surges_named_in(read_table(spark, tables, "feed_deliveries"), "message", "delivered_at", "subscriber_topic")
-    micros = F.unix_micros("delivered_at") - F.unix_micros("broker_time")
-    lags = materialize(received.join(published, ["emoji_type", "window_start"])
-                       .groupBy("subscriber_topic", micros.alias("lag")).agg(F.count(F.lit(1)).alias("n"))
-                       .withColumn("milli", F.floor(F.col("lag") / 1000)), "surge-lags")
-    feed = Window.partitionBy("subscriber_topic")
-    before = (lags.groupBy("subscriber_topic", "milli").agg(F.sum("n").alias("n"))
-              .select("subscriber_topic", "milli", F.sum("n").over(feed).alias("total"),
-                      (F.sum("n").over(feed.orderBy("milli")) - F.col("n")).alias("before")))
-    place = F.col("before") + F.sum("n").over(Window.partitionBy("subscriber_topic", "milli").orderBy("lag"))
-    placed = lags.join(before, ["subscriber_topic", "milli"]).withColumn("place", place)
-    found = placed.groupBy("subscriber_topic").agg(
-        F.sum("n").alias("delivered"),
-        *((F.min(F.when(F.col("place") * 100 >= F.col("total") * percent, F.col("lag"))) / 1e6).alias(name)
-          for name, percent in (("median_lag", 50), ("p99_lag", 99))),
-        (F.max("lag") / 1e6).alias("max_lag"))
+    lags = received.join(published, ["emoji_type", "window_start"]).select(
+        "subscriber_topic", (F.unix_micros("delivered_at") - F.unix_micros("broker_time")).alias("delay"))
+    found = delay_percentiles(lags, "subscriber_topic", median_lag=50, p99_lag=99)
     feeds = _routes(spark, tables).select("subscriber_topic").distinct()
-    delivered = F.coalesce("delivered", F.lit(0))
+    delivered = F.coalesce("delays", F.lit(0))
     return (feeds.join(found, "subscriber_topic", "left").crossJoin(published.agg(F.count(F.lit(1)).alias("surges")))
             .select("subscriber_topic", delivered.alias("delivered"), (F.col("surges") - delivered).alias("undelivered"),
-                    "median_lag", "p99_lag", "max_lag"))
+                    "median_lag", "p99_lag", F.col("largest").alias("max_lag")))
 
 
 def subscription_feed(spark: SparkSession, tables: str, topic: str = DEFAULT_FEED) -> DataFrame:

@@ -335,3 +335,35 @@ WHERE NOT first_delivery AND epoch(window_end) <= (SELECT w FROM watermark)"""
 OPEN_WINDOWS = f"""WITH {_DELIVERED}
 SELECT emoji_type, window_start, window_end, count(*) AS "count" FROM marked
 WHERE first_delivery AND epoch(window_end) > (SELECT w FROM watermark) GROUP BY ALL"""
+
+# Upkeep.
+APPEND_DELAYS = """WITH sent AS (
+  SELECT date_trunc('minute', received_at) AS minute, (epoch_us(min(appended_at)) - epoch_us(received_at)) / 1e6 AS delay
+  FROM ingest_requests JOIN topic_sends USING (request_id) GROUP BY request_id, received_at
+)
+SELECT minute, count(*) AS sent, count(delay) AS appended, quantile_disc(delay, 0.5) AS median_delay,
+       quantile_disc(delay, 0.99) AS p99_delay, max(delay) AS max_delay FROM sent GROUP BY minute"""
+
+AUDIENCE_CURVE = f"""WITH visits AS ({USER_SESSIONS}), minutes AS (
+  SELECT user_id, date_trunc('minute', session_start) AS a, date_trunc('minute', session_end) AS b,
+         unnest(generate_series(date_trunc('minute', session_start), date_trunc('minute', session_end), INTERVAL 1 MINUTE)) AS minute FROM visits
+)
+SELECT minute, count(DISTINCT user_id) AS viewers, count(*) FILTER (a = minute) AS came, count(*) FILTER (b = minute) AS went
+FROM minutes GROUP BY minute"""
+
+UNKNOWN_GLYPHS = f"""WITH {REQUESTS_CTE}
+SELECT emoji_type, count(*) AS requests, count(DISTINCT user_id) AS users FROM flagged
+WHERE registered AND NOT EXISTS (SELECT 1 FROM emoji_categories WHERE glyph = emoji_type) GROUP BY emoji_type"""
+
+RESENT_SURGES = f"""WITH records AS (
+  SELECT *, json_extract_string(j, '$.emoji_type') AS emoji_type, json_extract_string(j, '$.window_start') AS window_start
+  FROM (SELECT *, try(decode(record_value)) AS message, try_cast(try(decode(record_value)) AS JSON) AS j FROM surge_topic) WHERE json_type(j) = 'OBJECT'
+), published AS (
+  SELECT emoji_type, window_start, first(message ORDER BY broker_time DESC, topic_partition DESC, record_offset DESC) AS message
+  FROM records WHERE emoji_type IS NOT NULL AND window_start IS NOT NULL GROUP BY ALL
+), received AS {_surges_named_in('feed_deliveries', 'message', 'delivered_at', 'subscriber_topic,')}
+SELECT subscriber_topic, emoji_type, window_start, message FROM published CROSS JOIN (SELECT DISTINCT subscriber_topic FROM fanout_routes)
+ANTI JOIN received USING (subscriber_topic, emoji_type, window_start)"""
+
+ARCHIVE_WITHOUT_DEPARTED_USERS = f"""SELECT * REPLACE (CASE WHEN user_id IN (SELECT user_id FROM registered_users WHERE user_id IS NOT NULL) THEN user_id END AS user_id)
+FROM ({ARCHIVED_RECORDS})"""

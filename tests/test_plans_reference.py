@@ -2,7 +2,7 @@
 
 import pytest
 
-from surgeline.plans import arrival, delivery, requests, topic
+from surgeline.plans import arrival, delivery, requests, topic, upkeep
 from surgeline.plans import reference as R
 from tests import compare
 
@@ -40,6 +40,11 @@ PAIRS = {
     "archived_records": (topic.archived_records, R.ARCHIVED_RECORDS),
     "registered_user_reactions": (requests.registered_user_reactions, R.REGISTERED_USER_REACTIONS),
     "fanout_lag": (delivery.fanout_lag, R.FANOUT_LAG),
+    "append_delays": (upkeep.append_delays, R.APPEND_DELAYS),
+    "audience_curve": (upkeep.audience_curve, R.AUDIENCE_CURVE),
+    "unknown_glyphs": (upkeep.unknown_glyphs, R.UNKNOWN_GLYPHS),
+    "resent_surges": (upkeep.resent_surges, R.RESENT_SURGES),
+    "archive_without_departed_users": (upkeep.archive_without_departed_users, R.ARCHIVE_WITHOUT_DEPARTED_USERS),
     "subscription_feed": (delivery.subscription_feed, R.SUBSCRIPTION_FEED),
 }
 
