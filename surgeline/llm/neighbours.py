@@ -30,17 +30,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surgeline.config import materialize
+from surgeline.config import work_area
 from surgeline.llm.frames import table
 
-FUNCTIONS = 6
-TABLES = 3
-PROBES = 48
+FUNCTIONS = 8
+TABLES = 6
+PROBES = 96
 WIDTH = 1.5  # of a step, in median distances of two vectors
 SAMPLE = 1000
 QUERY_BLOCK = 10_000
 NEAREST = 10
 SEED = 7
+FOUND = "query_id long, rank int, vec_id long, score double"
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -138,26 +139,33 @@ def _blocks(asked: DataFrame):
                 yield dimensions, part.column(0).to_numpy(), _matrix(part.column(1).combine_chunks())
 
 
-def _compare(vectors: DataFrame, blocks, count: int) -> DataFrame | None:
-    """``query_id, rank, vec_id, score`` of the nearest candidates; ``blocks`` holds what ``_nearest`` needs for each block of queries."""
-    spark, found = vectors.sparkSession, None
-    for block in blocks:
-        near = vectors.mapInArrow(_nearest(spark.sparkContext.broadcast(block), count), "query_id long, vec_id long, score double")
-        found = near if found is None else found.union(near)
-    if found is None:
-        return None
+def _compare(vectors: DataFrame, blocks, count: int) -> DataFrame:
+    """``query_id, rank, vec_id, score`` of the nearest candidates; ``blocks`` holds what ``_nearest`` needs for each block of queries.
+
+    A block's result is written before the next block is planned, and its
+    queries are then freed.
+    """
+    spark, path = vectors.sparkSession, work_area(vectors.sparkSession, "neighbours")
+    spark.createDataFrame([], FOUND).write.parquet(path)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    for block in blocks:
+        shipped = spark.sparkContext.broadcast(block)
+        near = vectors.mapInArrow(_nearest(shipped, count), "query_id long, vec_id long, score double")
+        ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+        ranked.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(path)
+        shipped.unpersist()
+    return spark.read.schema(FOUND).parquet(path)
 
 
-def search(vectors: DataFrame, queries: DataFrame, count: int = NEAREST) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, count: int = NEAREST, exact: bool = False) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest vectors found for each query, by Euclidean distance.
 
     Both tables have ``vec_id`` and ``embedding``.  Every query gets ``count``
     neighbours, or all other vectors if there are fewer.  A query is not its
     own neighbour; ties go to the smaller ``vec_id``.  Vectors that are null,
     zero or hold null or non-finite values take no part, and vectors of
-    different lengths are never compared.
+    different lengths are never compared.  ``exact`` compares every query with
+    every vector, so no neighbour is missed.
     """
     all_vectors, asked = usable(vectors).withColumn("size", F.size("vector")), usable(queries).withColumn("size", F.size("vector"))
 
@@ -176,13 +184,15 @@ def search(vectors: DataFrame, queries: DataFrame, count: int = NEAREST) -> Data
                         visits[at].setdefault(bucket, []).append(query)
             yield tables, ids, points, visits
 
+    def whole(rest: DataFrame):
+        return ((None, ids, points, None) for _, ids, points in _blocks(rest))
+
+    if exact:
+        return _compare(all_vectors, whole(asked), count)
     found = _compare(all_vectors, hashed(), count)
-    if found is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    found = materialize(found, "neighbours")
     served = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
-    exact = _compare(all_vectors, ((None, ids, points, None) for _, ids, points in _blocks(asked.join(served, "vec_id", "left_anti"))), count)
-    return found if exact is None else found.join(served.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(*found.columns).union(exact)
+    others = _compare(all_vectors, whole(asked.join(served, "vec_id", "left_anti")), count)
+    return found.join(served.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(*found.columns).union(others)
 
 
 def hundredth_queries(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,18 +29,18 @@ STEP = 8  # bits by which sums are refined in one pass
 
 
 def with_size(documents: DataFrame) -> DataFrame:
-    """Add ``bits``, the hash of ``doc_id`` as a number of ``BITS`` bits, and ``n_bytes`` of the text (0 if null)."""
-    return documents.withColumns({"bits": F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 64 - BITS),
+    """Add ``_bits``, the hash of ``doc_id`` as a number of ``BITS`` bits, and ``n_bytes`` of the text (0 if null)."""
+    return documents.withColumns({"_bits": F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("long")), 64 - BITS),
                                   "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")})
 
 
 def directory(sized: DataFrame, limit: int = SHARD_BYTES) -> dict[str, bool]:
     """Bit prefix of every bucket, and whether it overflows for want of more bits.
 
-    ``sized`` has ``bits`` and ``n_bytes``.  Sums are taken by longer prefixes
+    ``sized`` has ``_bits`` and ``n_bytes``.  Sums are taken by longer prefixes
     only where a bucket still exceeds the limit.
     """
-    rows = sized.select("bits", "n_bytes")
+    rows = sized.select("_bits", "n_bytes")
     total = rows.agg(F.sum("n_bytes")).first()[0] or 0
     buckets, large = {}, {"": total}
     depth = 0
@@ -48,8 +48,8 @@ def directory(sized: DataFrame, limit: int = SHARD_BYTES) -> dict[str, bool]:
         depth_next = min(BITS, max(depth + STEP, math.ceil(math.log2(total / limit + 1)) + 3 if depth == 0 else 0))
         if depth:
             heads = rows.sparkSession.createDataFrame([(int(p, 2),) for p in large], "head long")
-            rows = rows.join(F.broadcast(heads), F.shiftright("bits", BITS - depth) == F.col("head"), "left_semi")
-        sums = {format(r.prefix, f"0{depth_next}b"): r.n for r in rows.groupBy(F.shiftright("bits", BITS - depth_next).alias("prefix")).agg(F.sum("n_bytes").alias("n")).collect()}
+            rows = rows.join(F.broadcast(heads), F.shiftright("_bits", BITS - depth) == F.col("head"), "left_semi")
+        sums = {format(r.prefix, f"0{depth_next}b"): r.n for r in rows.groupBy(F.shiftright("_bits", BITS - depth_next).alias("prefix")).agg(F.sum("n_bytes").alias("n")).collect()}
         by_length = {depth_next: sums}
         for length in range(depth_next - 1, depth - 1, -1):  # sums of shorter prefixes from those of longer ones
             shorter: dict[str, int] = {}
@@ -72,14 +72,15 @@ def directory(sized: DataFrame, limit: int = SHARD_BYTES) -> dict[str, bool]:
     return buckets
 
 
-def shard(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+def shard(documents: DataFrame, limit: int = SHARD_BYTES, found: dict[str, bool] | None = None) -> DataFrame:
     """Add ``shard`` and ``n_bytes`` to ``documents`` (``doc_id``, ``text``); no shard holds more than ``limit`` bytes of text.
 
     A text longer than the limit has a shard to itself, unless bits run out.
-    Rows without ``doc_id`` are hashed alike and treated as one key.
+    Rows without ``doc_id`` are hashed alike and treated as one key.  ``found`` is
+    the documents' directory, if it is known already.
     """
     sized = with_size(documents)
-    found = directory(sized, limit)
+    found = directory(sized, limit) if found is None else found
     shipped = documents.sparkSession.sparkContext.broadcast((found, sorted({len(p) for p in found})))
 
     def run(batches):
@@ -87,7 +88,7 @@ def shard(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         task, parts, filled = TaskContext.get().partitionId(), {}, {}
         for batch in slices(batches, "text"):
             names = []
-            for bits, size in zip(batch.column("bits").to_pylist(), batch.column("n_bytes").to_pylist()):
+            for bits, size in zip(batch.column("_bits").to_pylist(), batch.column("n_bytes").to_pylist()):
                 path = format(bits, f"0{BITS}b")
                 prefix = next(path[:n] for n in lengths if path[:n] in buckets)
                 if buckets[prefix]:
@@ -97,18 +98,19 @@ def shard(documents: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
                     names.append(f"b{prefix}-{task}-{parts.get(prefix, 0)}")
                 else:
                     names.append(f"b{prefix}")
-            yield extend(batch.drop_columns(["bits"]), shard=pa.array(names, pa.string()))
+            yield extend(batch.drop_columns(["_bits"]), shard=pa.array(names, pa.string()))
 
-    return sized.mapInArrow(run, with_columns(sized.drop("bits"), shard="string"))
+    return sized.mapInArrow(run, with_columns(sized.drop("_bits"), shard="string"))
 
 
 def write(documents: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write each shard of ``documents`` to a folder of its own under ``path``."""
-    shard(documents, limit).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write each shard of ``documents`` to a folder of its own under ``path``, with as many tasks as there are buckets."""
+    found = directory(with_size(documents), limit)
+    shard(documents, limit, found).repartition(len(found), "shard").write.partitionBy("shard").parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents in shards, and read back which one holds each: ``doc_id, shard, n_bytes``."""
     path = work_area(spark, "shards")
     write(table(spark, folder, "documents"), path)
-    return spark.read.parquet(path).select("doc_id", "shard", "n_bytes")
+    return spark.read.schema("doc_id long, n_bytes long, shard string").parquet(path).select("doc_id", "shard", "n_bytes")

@@ -36,7 +36,8 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def _plain(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        """The library's own ids of a text; its fast call leaves out where each token stands."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -51,7 +52,7 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one go and tell them apart by the bytes that their ids cover."""
-        ids = np.array(self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False).ids, "<u4")
+        ids = np.frombuffer(self._plain(" " + " ".join(words)), "<u4")
         ends = np.cumsum([len(word.encode("utf-8")) + 1 for word in words])
         last = np.searchsorted(np.cumsum(self.widths[ids]), ends) + 1
         raw, start = ids.tobytes(), 0

@@ -14,6 +14,10 @@ counts once, so repeated words and lines add nothing.  A logistic curve over the
 text's length, fitted on labelled rows that the counts have not seen, turns
 them into a score from 0 to 1.
 
+Counts are only kept for contexts that labelled rows hold: after any other one
+both models give the same probability, whatever follows.  So the labelled
+rows bound the model's size, while its shared counts cover the whole corpus.
+
 Labels are read from at most ``fit_rows`` labelled documents, chosen by a hash
 of their id; three quarters of these give the class counts, one quarter the
 curve.  The corpus statistics cover every document.
@@ -22,10 +26,11 @@ curve.  The corpus statistics cover every document.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +40,18 @@ from surgeline.llm.frames import extend, slices, table, whole_text, with_columns
 FIT_ROWS = 20_000
 PASSAGE = 60
 DISCOUNT = 0.75
-# Sizes of the hashed count tables (primes): n-grams, and contexts or shared
-# n-grams.  They bound the model, whatever the corpus holds.
-GRAM_SLOTS = 4_194_301
-CONTEXT_SLOTS = 1_048_573
+# Hashed count tables have this many slots for each key, so that few keys meet
+# in one however many there are, and at least ``LEAST_SLOTS``.
+SLOTS_EACH = 8
+LEAST_SLOTS = 1 << 19
 
 
 @dataclass
 class ToxicityModel:
-    """Hashed counts of both classes, the shared backoff, and the curve's weights."""
+    """Hashed counts of both classes, the shared backoff, and the curve's weights.
+
+    ``shipped`` is the model without its curve, sent to executors once.
+    """
 
     grams: np.ndarray  # [class, slot] count of an n-gram
     totals: np.ndarray  # [class, slot] count of a context
@@ -51,6 +59,7 @@ class ToxicityModel:
     shared: np.ndarray  # [slot] probability of a byte after three bytes, in the whole corpus
     weights: np.ndarray
     share: float  # of toxic rows among the labelled ones
+    shipped: Broadcast | None = None
 
     def features(self, text: str) -> tuple[float, float, float]:
         """Normalised log-likelihood difference of the text and of its most toxic passage, and the log length."""
@@ -59,8 +68,8 @@ class ToxicityModel:
             return 0.0, 0.0, 0.0
         first = _first_places(codes)
         codes = codes[first]
-        gram, context = codes % GRAM_SLOTS, (codes >> 8) % CONTEXT_SLOTS
-        shared = self.shared[(codes & 0xFFFFFFFF) % CONTEXT_SLOTS]
+        gram, context = codes % self.grams.shape[1], (codes >> 8) % self.totals.shape[1]
+        shared = self.shared[(codes & 0xFFFFFFFF) % len(self.shared)]
         logs = []
         for side in (0, 1):
             total, kinds = self.totals[side][context], self.kinds[side][context]
@@ -72,11 +81,21 @@ class ToxicityModel:
         passage = (running[PASSAGE:] - running[:-PASSAGE]).max() if len(running) > PASSAGE else running[-1]
         return running[-1] / len(first), passage / PASSAGE, math.log(first.max() + 2)
 
-    def score(self, features: tuple[float, float, float]) -> float:
-        if not len(self.weights):
-            return self.share
-        at = float(self.weights[0] + np.dot(self.weights[1:], features))
-        return 1 / (1 + math.exp(-min(max(at, -40.0), 40.0)))
+
+def curve_score(features: tuple[float, float, float], weights: np.ndarray, share: float) -> float:
+    """The score from 0 to 1; without a fitted curve, the share of toxic rows."""
+    if not len(weights):
+        return share
+    at = float(weights[0] + np.dot(weights[1:], features))
+    return 1 / (1 + math.exp(-min(max(at, -40.0), 40.0)))
+
+
+def slots_for(keys: int) -> int:
+    """A prime number of slots for so many keys."""
+    size = max(LEAST_SLOTS, SLOTS_EACH * keys) | 1
+    while any(size % divisor == 0 for divisor in range(3, math.isqrt(size) + 1, 2)):
+        size += 2
+    return size
 
 
 def gram_codes(text: str) -> np.ndarray:
@@ -148,19 +167,25 @@ def fit(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> To
     grams = materialize(texts.mapInArrow(_count_grams(spark.sparkContext.broadcast(counted)), "gram long, side int, n long")
                         .groupBy("gram").agg(*(F.sum(F.when(F.col("side") == side, F.col("n")).otherwise(0)).alias(name)
                                                for side, name in ((0, "ordinary"), (1, "toxic")))), "toxicity-grams")
+    classed = grams.where("toxic + ordinary > 0")
+    held = classed.agg(F.count("*").alias("grams"), F.count_distinct(F.shiftright("gram", 8)).alias("contexts")).first()
+    gram_slots, context_slots = slots_for(held.grams), slots_for(held.contexts)
     # Shared backoff: in how many contexts each run of four bytes stands, in the whole corpus.
-    spread = grams.groupBy(F.col("gram").bitwiseAND(0xFFFFFFFF).alias("run")).agg(F.count("*").alias("kinds"))
-    runs, = _dense(spread.groupBy((F.col("run") % CONTEXT_SLOTS).alias("slot")).agg(F.sum("kinds").alias("n")), CONTEXT_SLOTS, "n")
-    contexts = spread.groupBy(F.shiftright("run", 8).alias("context")).agg(F.sum("kinds").alias("n"))
-    whole = spread.withColumn("context", F.shiftright("run", 8)).join(contexts, "context")
-    totals, = _dense(whole.groupBy((F.col("run") % CONTEXT_SLOTS).alias("slot")).agg(F.max("n").alias("n")), CONTEXT_SLOTS, "n")
+    run = F.col("gram").bitwiseAND(0xFFFFFFFF)
+    wanted = classed.select(F.shiftright("gram", 8).bitwiseAND(0xFFFFFF).alias("context")).distinct()
+    spread = materialize(grams.groupBy(run.alias("run")).agg(F.count("*").alias("kinds")).withColumn("context", F.shiftright("run", 8))
+                         .join(wanted, "context", "left_semi"), "toxicity-backoff")
+    run_slots = slots_for(spread.count())
+    contexts = spread.groupBy("context").agg(F.sum("kinds").alias("n"))
+    slot = (F.col("run") % run_slots).alias("slot")
+    runs, totals = _dense(spread.join(contexts, "context").groupBy(slot).agg(F.sum("kinds").alias("kinds"), F.max("n").alias("n")), run_slots, "kinds", "n")
     shared = ((runs + 0.01) / (totals + 2.56)).astype(np.float32)
-    classed = grams.where("toxic + ordinary > 0")
-    counts = _dense(classed.groupBy((F.col("gram") % GRAM_SLOTS).alias("slot")).agg(F.sum("ordinary").alias("a"), F.sum("toxic").alias("b")), GRAM_SLOTS, "a", "b")
-    after = _dense(classed.groupBy((F.shiftright("gram", 8) % CONTEXT_SLOTS).alias("slot"))
+    counts = _dense(classed.groupBy((F.col("gram") % gram_slots).alias("slot")).agg(F.sum("ordinary").alias("a"), F.sum("toxic").alias("b")), gram_slots, "a", "b")
+    after = _dense(classed.groupBy((F.shiftright("gram", 8) % context_slots).alias("slot"))
                    .agg(F.sum("ordinary").alias("a"), F.sum("toxic").alias("b"), F.count_if(F.col("ordinary") > 0).alias("c"), F.count_if(F.col("toxic") > 0).alias("d")),
-                   CONTEXT_SLOTS, "a", "b", "c", "d")
+                   context_slots, "a", "b", "c", "d")
     model = ToxicityModel(np.stack(counts), np.stack(after[:2]), np.stack(after[2:]), shared, np.zeros(0), share)
+    model.shipped = spark.sparkContext.broadcast(replace(model))
     if set(counted.values()) == {0, 1} and set(judged.values()) == {0, 1}:
         model.weights = _curve(texts, model, judged)
     return model
@@ -169,7 +194,7 @@ def fit(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> To
 def _curve(texts: DataFrame, model: ToxicityModel, judged: dict[int, int]) -> np.ndarray:
     """Weights of the logistic curve, from labelled rows that the counts have not seen."""
     spark = texts.sparkSession
-    shipped, chosen = spark.sparkContext.broadcast(model), spark.sparkContext.broadcast(judged)
+    shipped, chosen = model.shipped, spark.sparkContext.broadcast(judged)
 
     def measure(batches):
         for batch in batches:
@@ -195,11 +220,11 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null texts are scored as empty ones.  Columns named like the new ones are replaced.
     """
-    shipped = documents.sparkSession.sparkContext.broadcast(model)
+    shipped, weights, share = model.shipped, model.weights, model.share
 
     def run(batches):
         for batch in batches:
-            scores = [shipped.value.score(shipped.value.features(text.as_py() or "")) for text in batch.column("text")]
+            scores = [curve_score(shipped.value.features(text.as_py() or ""), weights, share) for text in batch.column("text")]
             yield extend(batch, score=pa.array(scores, pa.float64()), predicted=pa.array([int(s >= 0.5) for s in scores], pa.int32()))
 
     return documents.mapInArrow(run, with_columns(documents, score="double", predicted="int"))
