@@ -1,17 +1,19 @@
 """Main text of web pages, by wrappers inferred from pages of the same host.
 
-A wrapper is a union-free regular expression over tags and text slots.  Each
-page's token stream is aligned with the expression found so far: an element
-that some pages lack becomes optional, one that stands again beside its like
-becomes a repeated group, and text that differs between pages becomes a slot,
-while text that never differs belongs to the template.  Aligning is a merge
-that may be done in any order, so every task infers wrappers from its own
-pages, and those of a host are merged afterwards.
-
-A page's main text is what stands in the wrapper's slots, without the template
-and without parts that their tags or names mark as something else.  If the
-page itself marks an article, only slots in it count; how other pages of the
-host are marked does not matter.
+A wrapper is a union-free regular expression over a host's pages: nested
+elements and text slots.  Each page's tokens are aligned with the expression
+found so far, element by element.  Where they don't match, an element that some
+pages lack becomes optional, and one that stands there again becomes a repeated
+group.  Text that differs between pages becomes a slot; text that never differs
+is part of the template.  Every task infers wrappers from its own pages, and
+those of a host are aligned with each other afterwards.
+
+A page's main text is what stands in slots, and constant text in an element that
+holds slots too, such as a heading that all reports share.  Template text in
+elements of its own goes, such as a site's header.  Parts that their tags or
+names mark as something else go as well.  If the page itself marks an article,
+all of it is main text and nothing else; how other pages of the host are marked
+does not matter.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -42,8 +45,20 @@ ASIDE_TAGS = frozenset("nav header footer aside form button select dialog menu h
 ASIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies disclaimer footer header menu modal nav navbar "
                         "navigation newsletter notice notices popup promo promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 MAIN_TAGS = frozenset(("article", "main"))
+TEXT_TAGS = re.compile("p|h[1-6]|li|dt|dd|td|th|tr|tbody|pre|blockquote|figcaption")
 # Pages that must agree on a text before it counts as part of the template.
 TEMPLATE_PAGES = 5
+# Parts of one kind in an element that have places of their own in a wrapper.
+PLACES = 8
+# Elements nested deeper count as one in a wrapper.
+DEPTH = 100
+
+# A block of text: the path of open elements, the text, and what else is known of it.
+Block = tuple
+
+
+class Step(str):
+    """An open element by its tag and names; two elements can be equal, but are not the same object."""
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -80,7 +95,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
                     yield from ended()
                 del path[opened[-1]:]
             elif not token["end"] and not token["rest"].endswith("/") and (opened or _named_aside(token["rest"]) and not any(step.split(".")[0] == "pre" for step in path)):
-                path.append(".".join([tag, *sorted(_names(token["rest"]))]))
+                path.append(Step(".".join([tag, *sorted(_names(token["rest"]))])))
             continue
         yield from ended()
         if token["end"]:
@@ -92,7 +107,7 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
                 like = [i for i, step in enumerate(path) if i > bound and step.split(".")[0] in (tag, "p")]
                 if like:
                     del path[like[0]:]
-            path.append(".".join([tag, *sorted(_names(token["rest"]))]))
+            path.append(Step(".".join([tag, *sorted(_names(token["rest"]))])))
     yield from ended()
 
 
@@ -122,84 +137,142 @@ def _article(path: tuple[str, ...]) -> int | None:
     return next((i for i, step in enumerate(path) if step.split(".")[0] in MAIN_TAGS), None)
 
 
-def _candidates(page: str) -> list[tuple[tuple[str, ...], str]]:
+def _candidates(found: list[Block]) -> list[Block]:
     """Blocks that the page's own tags and names leave as main text.
 
     Names such as ``right-sidebar`` may also describe the element around
     everything.  So they do not set aside an article that holds more text than
     the rest of the page, nor all of a page's text.
     """
-    found = list(blocks(page))
-    clear = [(path, text) for path, text in found if not beside(path)]
-    if inside := [(path, text) for path, text in clear if _article(path) is not None]:
+    clear = [block for block in found if not beside(block[0])]
+    if inside := [block for block in clear if _article(block[0]) is not None]:
         return inside
-    within = [(path, text) for path, text in found if (at := _article(path)) is not None and not beside(path, at)]
-    if sum(len(text) for _, text in within) > sum(len(text) for _, text in clear):
+    within = [block for block in found if (at := _article(block[0])) is not None and not beside(block[0], at)]
+    if sum(len(block[1]) for block in within) > sum(len(block[1]) for block in clear):
         return within
-    return clear or [(path, text) for path, text in found if not beside(path, len(path))]
+    return clear or [block for block in found if not beside(block[0], len(block[0]))]
+
+
+# A part of a wrapper: an element's tag and names (empty for text), the pages
+# that have it, whether it repeats, and its parts or its text (None: a slot).
+Part = list
 
 
-# A wrapper maps the path of each element that holds text to: pages that have
-# it, whether it repeats, and its text if that never differs.
-Wrapper = dict[str, list]
+def page_parts(found: list[Block]) -> list[Part]:
+    """A page as a wrapper of its own, in which every text is template."""
+    top: list[Part] = []
+    opened: list[tuple[Step, list[Part]]] = []
+    for path, text, *_ in found:
+        path, depth = path[:DEPTH], 0
+        while depth < min(len(path), len(opened)) and path[depth] is opened[depth][0]:
+            depth += 1
+        del opened[depth:]
+        for step in path[depth:]:
+            inner: list[Part] = []
+            (opened[-1][1] if opened else top).append([str(step), 1, False, inner])
+            opened.append((step, inner))
+        (opened[-1][1] if opened else top).append(["", 1, False, text])
+    return top
 
 
-def align(wrapper: Wrapper, page: Wrapper) -> Wrapper:
-    """Merge two wrappers; a page on its own is one whose texts are all template."""
-    for path, (pages, repeats, text) in page.items():
-        known = wrapper.get(path)
-        if known is None:
-            wrapper[path] = [pages, repeats, text]
+def matches(wrapper: list[Part], page: list[Part]) -> Iterator[tuple[int | None, bool, Part]]:
+    """Where each part of a page stands in the wrapper, and whether it stands there again; None: the wrapper lacks it.
+
+    A part matches the next of its kind.  If none is left, it repeats the last.
+    """
+    places: dict[str, list[int]] = {}
+    for at, part in enumerate(wrapper):
+        places.setdefault(part[0], []).append(at)
+    ahead = 0
+    for part in page:
+        known = places.get(part[0], [])
+        following = bisect_left(known, ahead)
+        if following < len(known):
+            ahead = known[following] + 1
+            yield known[following], False, part
         else:
-            known[0] += pages
-            known[1] = known[1] or repeats
-            if known[2] != text:
-                known[2] = None
-    return wrapper
+            yield (known[-1] if known else None), True, part
 
 
-def page_wrapper(page: str) -> Wrapper:
-    found: Wrapper = {"": [1, False, ""]}
-    for path, text in blocks(page):
-        at = "/".join(path) or "/"
-        found[at] = [1, True, None] if at in found else [1, False, text]
-    return found
+def align(wrapper: list[Part], page: list[Part], counted: bool = False) -> list[Part]:
+    """The wrapper of both: what only one has is optional, what stands again is repeated, text that differs is a slot.
 
+    ``counted`` says that the element around them stands again on a page, so its parts count no further page.
+    """
+    added: dict[int, list[Part]] = {}
+    last = -1
+    for at, again, part in matches(wrapper, page):
+        if at is None:
+            # The first few of a kind keep places of their own; the rest repeat the last of them.
+            fresh = added.setdefault(last, [])
+            like = [other for other in fresh if other[0] == part[0]]
+            if len(like) < PLACES:
+                fresh.append([*part[:3], align([], part[3]) if part[0] else part[3]])
+                continue
+            known, again = like[-1], True
+        else:
+            known, last = wrapper[at], max(at, last)
+        known[1] += 0 if again or counted else part[1]
+        known[2] = known[2] or part[2] or again
+        if part[0]:
+            known[3] = align(known[3], part[3], again or counted)
+        elif known[3] != part[3]:
+            known[3] = None
+    return added.get(-1, []) + [part for at, known in enumerate(wrapper) for part in (known, *added.get(at, []))]
 
-def expression(wrapper: Wrapper) -> str:
-    """The wrapper as a regular expression: ``(...)?`` optional, ``(...)+`` repeated, ``#`` a text slot."""
-    pages, parts = wrapper.get("", [0])[0], []
-    for path, (seen, repeats, text) in wrapper.items():
-        if path:
-            body = "".join(f"<{step}>" for step in path.split("/") if step) + (re.escape(text) if text else "#")
-            parts.append(f"({body}){'*' if repeats and seen < pages else '+' if repeats else '?'}" if repeats or seen < pages else body)
-    return "".join(parts)
 
+def page_wrapper(page: str) -> list[Part]:
+    return align([], page_parts(list(blocks(page))))
 
-def main_text(page: str, wrapper: Wrapper) -> str:
-    """The main text's blocks, joined by two line ends.
 
-    A page whose whole text is template, such as one of many copies, keeps it.
+def expression(wrapper: list[Part], pages: int) -> str:
+    """The wrapper of so many pages as a regular expression: ``(...)?`` optional, ``(...)+`` repeated, ``#`` a text slot."""
+    out = []
+    for name, seen, repeats, inner in wrapper:
+        body = f"<{name}>{expression(inner, seen)}</{name.split('.')[0]}>" if name else "#" if inner is None else re.escape(inner)
+        sign = ("*" if seen < pages else "+") if repeats else "?" if seen < pages else ""
+        out.append(f"({body}){sign}" if sign else body)
+    return "".join(out)
+
+
+def _holds_slot(parts: list[Part]) -> bool:
+    return any(_holds_slot(inner) if name else inner is None for name, _, _, inner in parts)
+
+
+def _template(wrapper: list[Part], page: list[Part], slots: bool = False) -> Iterator[bool]:
+    """For each text of a page, in order: whether it belongs to the template and no slot shares its element.
+
+    ``slots`` says whether the element around ``page`` holds any.
     """
-    found = _candidates(page)
+    for at, _, (name, _, _, inner) in matches(wrapper, page):
+        known = wrapper[at] if at is not None else ["", 0, False, []]
+        if not name:
+            yield not slots and known[1] >= TEMPLATE_PAGES and known[3] == inner
+        else:
+            line = TEXT_TAGS.fullmatch(name.split(".")[0])  # a heading or paragraph belongs to the element around it
+            yield from _template(known[3], inner, slots if line else _holds_slot(known[3]))
 
-    def template(path: tuple[str, ...], text: str) -> bool:
-        seen, _, always = wrapper.get("/".join(path) or "/", (0, False, None))
-        return seen >= TEMPLATE_PAGES and always == text
 
-    return "\n\n".join([text for path, text in found if not template(path, text)] or [text for _, text in found])
+def main_text(page: str, wrapper: list[Part]) -> str:
+    """The main text's blocks, joined by two line ends.
+
+    A page whose whole text is template, such as one of many copies, keeps it.
+    """
+    found = list(blocks(page))
+    kept = _candidates([(*block, template) for block, template in zip(found, _template(wrapper, page_parts(found)))])
+    return "\n\n".join([text for path, text, template in kept if _article(path) is not None or not template] or [text for _, text, _ in kept])
 
 
 def infer(pages: DataFrame) -> DataFrame:
     """``host, wrapper`` (JSON) for every host of ``pages`` (``host``, ``html``)."""
-    def write(found: dict[str, Wrapper]):
+    def write(found: dict[str, list[Part]]):
         return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([json.dumps(w) for w in found.values()], pa.string())], names=["host", "wrapper"])
 
     def from_pages(batches):
-        found: dict[str, Wrapper] = {}
+        found: dict[str, list[Part]] = {}
         for part in slices(batches, "html"):
             for host, page in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
-                align(found.setdefault(host, {}), page_wrapper(page))
+                found[host] = align(found.get(host, []), page_parts(list(blocks(page))))
             if len(found) > 10_000:
                 yield write(found)
                 found = {}
@@ -212,13 +285,13 @@ def infer(pages: DataFrame) -> DataFrame:
                 if name != host:
                     if wrapper is not None:
                         yield write({host: wrapper})
-                    host, wrapper = name, {}
-                align(wrapper, json.loads(text))
+                    host, wrapper = name, []
+                wrapper = align(wrapper, json.loads(text))
         if wrapper is not None:
             yield write({host: wrapper})
 
     partial = pages.mapInArrow(from_pages, "host string, wrapper string")
-    return partial.repartition("host").sortWithinPartitions("host").mapInArrow(merged, "host string, wrapper string")
+    return partial.repartition("host").sortWithinPartitions("host", "wrapper").mapInArrow(merged, "host string, wrapper string")
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -233,7 +306,7 @@ def extract(pages: DataFrame) -> DataFrame:
     wrappers = materialize(infer(rows.select("host", "html")), "wrappers")
 
     def run(batches):
-        known: dict[str, Wrapper] = {}
+        known: dict[str, list[Part]] = {}
         for part in slices(batches, "html"):
             texts = []
             for name, page, wrapper in zip(*(part.column(c).to_pylist() for c in ("host", "html", "wrapper"))):

@@ -105,7 +105,33 @@ def test_main_text_of_a_host_with_two_layouts(spark):
     plain = "<body><div id=top>Site name</div><div class=body><p>Story {0}</p></div></body>"
     rows = [(i, url and f"{url}/{i}", (article if i % 2 else plain).format(i)) for i, url in enumerate(["http://a.example"] * 12 + [None] * 12)]
     got = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {i: f"Title {i}\n\nReport {i}" if i % 2 else f"Story {i}" for i in range(24)}
+    assert got == {i: f"Title {i}\n\nReport {i}\n\nRead on" if i % 2 else f"Story {i}" for i in range(24)}
+
+
+def test_constant_text_goes_only_from_elements_of_its_own(spark):
+    # No tag or name tells what is main text.
+    plain = "<body><div><h1>Site name</h1><ul><li>Home</li><li>News</li></ul></div><div><h2>Weather report</h2><p>{0} degrees</p>{1}</div><div><p>Imprint</p></div></body>"
+    marked = "<article><h1>Weather report</h1><p>{0} degrees</p><div>Stay dry</div></article>"
+    rows = [(i, f"http://{'ab'[i % 2]}.example/{i}", (marked if i % 2 else plain).format(i, "<p>Rain</p>" * (i % 3))) for i in range(24)]
+    got = {r.page_id: r.text.split("\n\n") for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: ["Weather report", f"{i} degrees"] + (["Stay dry"] if i % 2 else ["Rain"] * (i % 3)) for i in range(24)}
+
+
+def test_long_deep_repeated_and_missing_pages(spark):
+    deep, long = "<div>" * 3000 + "low", "<h2>t</h2><p>x</p>" * 5000
+    rows = [(1, "http://a.example", deep), (2, "http://a.example", long), (2, "http://a.example", long), (None, None, "<p>x"), (3, "http://a.example", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in wrappers.extract(pages).collect()}
+    assert got == {1: "low", 2: "\n\n".join(["t", "x"] * 5000), None: "x", 3: ""}
+    assert wrappers.extract(pages).count() == 5 and wrappers.extract(pages.limit(0)).count() == 0
+
+
+def test_a_wrapper_is_a_nested_expression():
+    pages = ["<div><b>Site</b></div><ul><li>a</li></ul><p>x</p>", "<div><b>Site</b></div><ul><li>b</li><li>c</li></ul>", "<div><b>Site</b></div><ul><li>d</li></ul><p>y</p>"]
+    wrapper = []
+    for page in pages:
+        wrapper = wrappers.align(wrapper, wrappers.page_parts(list(wrappers.blocks(page))))
+    assert wrappers.expression(wrapper, 3) == "<div>Site</div><ul>(<li>#</li>)+</ul>(<p>#</p>)?"
 
 
 @pytest.mark.parametrize("page, wanted", [
