@@ -31,6 +31,7 @@ CAPACITY = 2048
 STEP = 8
 TOLERANCE = 2e-3  # of the plan's sequences above the least possible number
 END = 1
+JOINED = 2048  # pieces of one size and task that are joined together
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task int, size int, nth long"
 
 
@@ -168,8 +169,11 @@ def pack(documents: DataFrame, capacity: int = CAPACITY, end: int = END, keep_id
     pieces = materialize(rows.mapInArrow(_pieces(content, capacity, end, keep_ids), PIECE + (", ids binary" if keep_ids else "")), "pieces")
     counts = pieces.groupBy("size", "task").agg(F.count("*").alias("n"))
     histogram = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}  # capacity / STEP rows at most
-    before = counts.select("size", "task", (F.sum("n").over(Window.partitionBy("size").orderBy("task")) - F.col("n")).alias("before"))
-    ranked = pieces.join(before, ["size", "task"]).withColumn("rank", F.col("before") + F.col("nth")).drop("task", "nth", "before")
+    before = counts.select("size", "task", (F.sum("n").over(Window.partitionBy("size").orderBy("task")) - F.col("n")).alias("before"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / JOINED))).alias("block"))
+    # A task has many full sequences; in blocks they don't all meet in one task of the join.
+    ranked = (pieces.withColumn("block", F.floor(F.col("nth") / JOINED)).join(before, ["size", "task", "block"])
+              .withColumn("rank", F.col("before") + F.col("nth")).drop("task", "nth", "before", "block"))
     placed = ranked.mapInArrow(_deal(plan(histogram, capacity // STEP)), with_columns(ranked, sequence_id="long"))
     ahead = Window.partitionBy("sequence_id").orderBy("size", "rank").rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0))).drop("size", "rank")
