@@ -58,7 +58,12 @@ Block = tuple
 
 
 class Step(str):
-    """An open element by its tag and names; two elements can be equal, but are not the same object."""
+    """An open element: its tag and names.  Two elements can be equal, but are not the same object."""
+
+    def __new__(cls, tag: str, names: set[str]):
+        step = super().__new__(cls, ".".join([tag, *sorted(names)]))
+        step.tag, step.names = tag, names
+        return step
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -74,13 +79,13 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         held.clear()
         if found:
             depth = len(path)
-            while depth and path[depth - 1].split(".")[0] in INLINE:
+            while depth and path[depth - 1].tag in INLINE:
                 depth -= 1
             yield tuple(path[:depth]), found
 
     for token in TOKEN.finditer(page):
         if token["text"]:
-            if not path or path[-1].split(".")[0] not in INLINE:
+            if not path or path[-1].tag not in INLINE:
                 held.append(token["text"])
             continue
         tag = (token["tag"] or "").lower()
@@ -88,14 +93,14 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
             held.append(" ")
         if not tag or tag in EMPTY and tag != "hr":
             continue
-        opened = [i for i, step in enumerate(path) if step.split(".")[0] == tag]
+        opened = [i for i, step in enumerate(path) if step.tag == tag]
         if tag in INLINE:
             if token["end"] and opened:
                 if opened[-1] < len(path) - 1:
                     yield from ended()
                 del path[opened[-1]:]
-            elif not token["end"] and not token["rest"].endswith("/") and (opened or _named_aside(token["rest"]) and not any(step.split(".")[0] == "pre" for step in path)):
-                path.append(Step(".".join([tag, *sorted(_names(token["rest"]))])))
+            elif not token["end"] and not token["rest"].endswith("/") and (opened or _named_aside(token["rest"]) and not any(step.tag == "pre" for step in path)):
+                path.append(Step(tag, _names(token["rest"])))
             continue
         yield from ended()
         if token["end"]:
@@ -103,17 +108,19 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
                 del path[opened[-1]:]
         elif tag != "hr":
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") or re.fullmatch("h[1-6]", tag):  # these end their like
-                bound = max((i for i, step in enumerate(path) if step.split(".")[0] in ("ul", "ol", "table", "dl", "div", "article", "section")), default=-1)
-                like = [i for i, step in enumerate(path) if i > bound and step.split(".")[0] in (tag, "p")]
+                bound = max((i for i, step in enumerate(path) if step.tag in ("ul", "ol", "table", "dl", "div", "article", "section")), default=-1)
+                like = [i for i, step in enumerate(path) if i > bound and step.tag in (tag, "p")]
                 if like:
                     del path[like[0]:]
-            path.append(Step(".".join([tag, *sorted(_names(token["rest"]))])))
+            path.append(Step(tag, _names(token["rest"])))
     yield from ended()
 
 
 def _names(attributes: str) -> set[str]:
     """The words of an element's class, id and role, without what it only says to have or lack (``has-sidebar``)."""
-    values = (re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(match)).lower() for match in NAMES.findall(attributes or ""))
+    if not attributes:
+        return set()
+    values = (re.sub(r"([a-z])([A-Z])", r"\1-\2", "".join(match)).lower() for match in NAMES.findall(attributes))
     return {word for value in values for word in re.findall(r"[a-z]+", LAYOUT.sub(" ", value))}
 
 
@@ -126,15 +133,15 @@ def beside(path: tuple[str, ...], outer: int = 0) -> bool:
 
     Names of the whole page and of the ``outer`` first elements of the path do not count.
     """
-    for i, (tag, *names) in enumerate(step.split(".") for step in path):
-        if tag in ASIDE_TAGS or i >= outer and tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(names):
+    for i, step in enumerate(path):
+        if step.tag in ASIDE_TAGS or i >= outer and step.tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(step.names):
             return True
     return False
 
 
 def _article(path: tuple[str, ...]) -> int | None:
     """Where in the path the outermost article stands."""
-    return next((i for i, step in enumerate(path) if step.split(".")[0] in MAIN_TAGS), None)
+    return next((i for i, step in enumerate(path) if step.tag in MAIN_TAGS), None)
 
 
 def _candidates(found: list[Block]) -> list[Block]:
