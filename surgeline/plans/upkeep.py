@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from surgeline.config import materialize, work_area
 from surgeline.functions.codec import decode_object, utf8_text
-from surgeline.operators.admission import admit_users, flag_registered
+from surgeline.operators.admission import admit_users, reject_users
 from surgeline.operators.quantiles import delay_percentiles
 from surgeline.plans.topic import user_sessions
 from surgeline.sources.feeds import write_feed
@@ -104,10 +104,15 @@ def archive_without_departed_users(spark: SparkSession, tables: str) -> DataFram
 def erase_unregistered(archive: DataFrame, users: DataFrame) -> DataFrame:
     """The hours of an archive (``event_hour``) with an unregistered ``user_id``, all their rows, with such ids null.
 
-    The rows are written to a table of their own first, so the archive can be
-    overwritten with them.
+    An hour can hold much of a broadcast, so rows are never brought together by
+    hour: every task gets the list of hours, which is as short as the archive's
+    list of folders.  Each user counts once an hour in the search for departed
+    ones.  The rows are written to a table of their own first, so the archive can
+    be overwritten with them.
     """
-    flagged = flag_registered(archive, users)
-    departed = flagged.where("user_id is not null and not registered").select("event_hour").distinct()
-    erased = flagged.join(departed, "event_hour", "left_semi").withColumn("user_id", F.when(F.col("registered"), F.col("user_id")))
+    present = archive.where("user_id is not null").select("event_hour", "user_id").distinct()
+    departed = materialize(reject_users(present, users), "departed-users")
+    hours = F.broadcast(departed.select("event_hour").distinct())
+    flagged = archive.join(hours, "event_hour", "left_semi").join(departed.withColumn("departed", F.lit(True)), ["event_hour", "user_id"], "left")
+    erased = flagged.withColumn("user_id", F.when(F.col("departed").isNull(), F.col("user_id")))
     return materialize(erased.select(*archive.columns), "erased-hours")
