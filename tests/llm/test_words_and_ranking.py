@@ -100,8 +100,9 @@ def _near(a, b):
 
 def test_variants_equal_comparing_all_pairs(spark):
     draw = random.Random(6)
-    words = {"".join(draw.choice("aabé") for _ in range(draw.randrange(2, 7))) for _ in range(250)}
+    words = sorted({"".join(draw.choice("aabé") for _ in range(draw.randrange(2, 7))) for _ in range(250)})
     counts = {word: int(draw.paretovariate(0.45)) % 3000 + 1 for word in words} | {"x" * 30000: 2, "x" * 29999: 25}
+    counts |= {"yyyy": 2, "yyyyy": 25, "yyyyyy": 300}  # the first one's root is its form's form
     text = [(word + "-") * n if n < 2000 else None for word, n in counts.items()]
     rows = [(i, t, "x") for i, t in enumerate(text)] + [(None, "a1b2 AAB", None), (1, "", None)]
     counts = Counter({word: n for word, n in counts.items() if n < 2000})
