@@ -49,35 +49,51 @@ def _mark(key: int) -> int:
     return _mix(key, -2) >> 33
 
 
+def _mix_all(keys: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """``_mix`` of every one of some unsigned keys with every seed, a row for each key."""
+    x = keys[:, None] + (seeds + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
 def perfect_hash(keys: list[int]) -> tuple[list[int], list[int]]:
     """Displacements by bucket, and the number of the key in each slot, for different keys.
 
     Buckets are placed largest first; one with a single key takes any free
-    slot and names it directly, as a negative displacement.
+    slot and names it directly, as a negative displacement.  The last buckets
+    with more find few slots free and need thousands of tries, so these are made
+    many at a time.
     """
     size = len(keys)
     buckets: list[list[int]] = [[] for _ in range(-(-size // KEYS_PER_BUCKET))]
     for number, key in enumerate(keys):
         buckets[_mix(key, -1) % len(buckets)].append(number)
-    moves, slots = [0] * len(buckets), [-1] * size
+    moves, slots = [0] * len(buckets), np.full(size, -1)
+    unsigned = np.array(keys, np.int64).view(np.uint64)
     free = size - 1
     for at in sorted(range(len(buckets)), key=lambda i: -len(buckets[i])):
         bucket = buckets[at]
         if len(bucket) > 1:
-            seed = 0
-            while True:
-                taken = {_mix(keys[number], seed) % size for number in bucket}
-                if len(taken) == len(bucket) and all(slots[slot] < 0 for slot in taken):
-                    break
-                seed += 1
-            moves[at] = seed
-            for number in bucket:
-                slots[_mix(keys[number], seed) % size] = number
+            moves[at], taken = _free_slots(unsigned[bucket], slots)
+            slots[taken] = bucket
         elif bucket:
             while slots[free] >= 0:
                 free -= 1
             slots[free], moves[at] = bucket[0], -free - 1
-    return moves, slots
+    return moves, slots.tolist()
+
+
+def _free_slots(keys: np.ndarray, slots: np.ndarray) -> tuple[int, list[int]]:
+    """The smallest seed that gives each key a free slot of its own, and these slots."""
+    seed, tries = 0, 16
+    while True:
+        places = (_mix_all(keys, np.arange(seed, seed + tries, dtype=np.uint64)) % np.uint64(len(slots))).astype(np.int64)
+        for column in np.flatnonzero((slots[places] < 0).all(axis=0)).tolist():
+            taken = places[:, column].tolist()
+            if len(set(taken)) == len(taken):
+                return seed + column, taken
+        seed, tries = seed + tries, min(tries * 4, 4096)
 
 
 def find(key: int, moves: list[int], slots: list[int], marks: list[int]) -> int | None:

@@ -39,6 +39,19 @@ def test_perfect_hash_finds_each_key_and_no_other():
     assert all(token_index.find(key + 1, moves, slots, marks) is None for key in keys)
 
 
+def test_perfect_hash_tries_many_seeds_at_a_time(monkeypatch):
+    mixed, mix = [], token_index._mix
+    monkeypatch.setattr(token_index, "_mix", lambda key, seed: mixed.append(key) or mix(key, seed))
+    token_index.perfect_hash(list(range(-500, 500)))
+    assert len(mixed) <= 2000  # one by one, the last buckets take over a hundred for each key
+
+
+def test_seeds_tried_together_mix_keys_alike():
+    keys, seeds = [-2**63, -1, 0, 7, 2**63 - 1], [0, 1, 5000]
+    together = token_index._mix_all(np.array(keys, np.int64).view(np.uint64), np.array(seeds, np.uint64))
+    assert together.tolist() == [[token_index._mix(key, seed) for seed in seeds] for key in keys]
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     draw = random.Random(4)
     rows = [(i, text, 1) for i, text in enumerate(ODD)] + [(100 + i, "some words " * draw.randrange(900), 1) for i in range(150)]
