@@ -125,7 +125,7 @@ def _shards(content, end: int, shard_ids: int):
     def run(batches):
         part, shard, keys, texts, held = TaskContext.get().partitionId(), 0, [], [], 0
         tokens = encoder(content.value)
-        width = 2 if max(len(tokens.widths), end + 1) <= 1 << 16 else 4
+        width = 2 if max(tokens.size, end + 1) <= 1 << 16 else 4
         for rows in slices(batches, "text"):
             for key, raw in zip(rows.column("doc_id").to_pylist(), tokens.encode(rows.column("text").to_pylist())):
                 keys.append(key)

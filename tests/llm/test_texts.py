@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from surgeline.llm import chat_tree, licences, packing, sharding, token_index, toxicity, wrappers
-from surgeline.llm.tokens import vocabulary
+from surgeline.llm.tokens import TextEncoder, vocabulary
 
 DOCS = "doc_id long, text string, extra int"
 ODD = ["", None, "  a   b \n c\n\n d  ", "x <|endoftext|> y", "it's  's 'S　x \x1c y", " lead", "trail ", "é à ñ 中文 🙂", "word " * 9000, "same text", "same text"]
@@ -20,6 +20,24 @@ def _ids(text, end):
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [end], "<u4")
 
 
+def test_a_word_is_learnt_once_whatever_sign_follows():
+    tokens = TextEncoder(vocabulary())
+    words = [a + b + c for a in "abcdefgh" for b in "aeiou" for c in "lmnrst"]
+    tokens.encode([" ".join(word + sign for word in words) for sign in (",", ".", ";", ":", "?", "!", ".\nSo")])
+    assert len(tokens.known) < 1.2 * len(words)
+
+
+def test_texts_cut_at_boundaries_keep_their_ids():
+    draw, tokens = random.Random(8), TextEncoder(vocabulary())
+    # Made up for the test: signs, white space and letters at which a cut could go wrong.
+    signs = [*"aabBtsdm''  \n\n\t\r\v\x1c\x00\x85\xa0.,-_<|>07é×ßÿ²ªµ中。\u3000\u2003\u1680\u0301İ🙂", "<|endoftext|>", "'ll", "\r\n", " the", "x" * 70]
+    for n in (1, 3, 2000):
+        texts = ["".join(draw.choices(signs, k=draw.randrange(25))) for _ in range(n)]
+        wanted = [e.ids for e in tokens.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.encode(texts)] == wanted
+    assert tokens.encode([]) == [] and tokens.encode(["", ""]) == [b"", b""]
+
+
 def test_token_shards_return_every_document(spark, scratch):
     rows = [(i * 7 - 20, text, 1) for i, text in enumerate(ODD)]
     token_index.write(spark.createDataFrame(rows, DOCS), f"{scratch}/ids", shard_ids=500)
