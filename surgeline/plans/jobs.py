aggregate_surges: decode each topic record once for both queries

Symptom: the aggregator job used 980 JVM CPU seconds and 49 GC seconds for each GB of input, with publisher and running view on.
Evidence: two stages of 15 to 16 CPU seconds each, one per query, read and decoded the same 1.92 million records; JSON and time parsing took about four fifths of a stage in a CPU profile.
Fix: with decode_once, run_aggregator first writes each record's category and event time to a narrow table, and both queries stream from it. It is off by default, because existing checkpoints belong to the topic itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 710 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.29 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2922 -> 1793 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.71 GB, longest task 51 -> 49 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 956 -> 779 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.29 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -52,7 +52,7 @@ def streamed_topic_values(spark: SparkSession, tables: str) -> DataFrame:
 def aggregator_surges(spark: SparkSession, tables: str, trigger: str | None = PUBLISH_TRIGGER) -> DataFrame:
     """The aggregator job (publisher and running view) on its 2-second trigger; published surges."""
     work = work_area(spark, "aggregator")
-    paths = agg.run_aggregator(spark, stream_table(spark, tables, "event_topic"), work, trigger=trigger)
+    paths = agg.run_aggregator(spark, stream_table(spark, tables, "event_topic"), work, trigger=trigger, decode_once=True)
     return _read_results(spark, paths["results"])
 
 

@@ -5,7 +5,8 @@ client's time text, apply a 2-second watermark, count categories in 2-second
 windows and keep counts above 220.  The publishing query runs in append mode,
 so each surge is published once, when the watermark passes its window's end;
 an optional running view (update mode) shows counts as they grow.  Each query
-keeps offsets, watermark and open windows in its own checkpoint.
+keeps offsets, watermark and open windows in its own checkpoint.  Both can
+stream from a narrow table of decoded events, so that each record is decoded once.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from surgeline.streaming import runner
 
 # Most rows that Spark prints of one batch.
 ALL_ROWS = 2_147_483_631
+TIMED_SCHEMA = "emoji_type string, event_time timestamp"
 
 
 @dataclass(frozen=True)
@@ -62,8 +64,17 @@ def count_stream(timed: DataFrame, control: DataFrame | None = None,
 
 def topic_surge_stream(topic_stream: DataFrame, control: DataFrame | None = None,
                        settings: SurgeSettings = SurgeSettings()) -> DataFrame:
-    """Surges of the raw event topic stream (bytes in, flat results out)."""
-    return surge_stream(timed_topic(topic_stream, accept_iso=settings.accept_iso), control, settings)
+    """Surges of the event topic stream: raw records, or events that ``start_decoder`` wrote."""
+    decoded = "event_time" in topic_stream.columns
+    timed = topic_stream if decoded else timed_topic(topic_stream, accept_iso=settings.accept_iso)
+    return surge_stream(timed, control, settings)
+
+
+def start_decoder(topic_stream: DataFrame, events: str, checkpoint: str,
+                  settings: SurgeSettings = SurgeSettings(), trigger: str | None = None) -> StreamingQuery:
+    """Decode every topic record once into a narrow table of categories and event times."""
+    timed = timed_topic(topic_stream, accept_iso=settings.accept_iso).select("emoji_type", "event_time")
+    return runner.start(timed.writeStream.format("parquet").option("path", events), checkpoint, trigger)
 
 
 def start_publisher(surge_df: DataFrame, results: str, checkpoint: str,
@@ -100,17 +111,24 @@ def start_console(surge_df: DataFrame, checkpoint: str, trigger: str | None = PU
 
 def run_aggregator(spark: SparkSession, topic_stream: DataFrame, work: str,
                    settings: SurgeSettings = SurgeSettings(), trigger: str | None = PUBLISH_TRIGGER,
-                   running_view: bool = True, close_at_end: bool = True) -> dict:
+                   running_view: bool = True, close_at_end: bool = True, decode_once: bool = False) -> dict:
     """Run the aggregator over the topic until all data is published.
 
     One entry point starts both queries: the publisher and, optionally, the
     running view (console sink, update mode, untruncated).  With
     ``close_at_end`` an end-of-stream marker is added to the control folder
     once all data is processed, so every window closes and is published.
+    With ``decode_once`` the topic's present records are first decoded into a
+    table that both queries stream from, which costs less than decoding them in
+    each query.  Checkpoints belong to what they read: a resumed ``work`` folder
+    needs the same choice as before.
     Returns the folders it wrote.
     """
     paths = {"results": f"{work}/results", "control": f"{work}/control", "checkpoints": f"{work}/checkpoints"}
     runner.open_control(spark, paths["control"])
+    if decode_once:
+        runner.await_done(start_decoder(topic_stream, f"{work}/events", f"{paths['checkpoints']}/decoder", settings))
+        topic_stream = spark.readStream.schema(TIMED_SCHEMA).parquet(f"{work}/events")
     control = runner.control_stream(spark, paths["control"])
 
     def begin_publisher() -> StreamingQuery:

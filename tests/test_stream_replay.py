@@ -76,3 +76,32 @@ def test_throttled_topic_loses_no_surge(spark, tables, scratch):
     published = spark.read.parquet(paths["results"]).selectExpr("key", "get_json_object(value, '$.count') n")
     wanted = threshold_surges(spark, tables).selectExpr("emoji_type", "cast(count as string)")
     assert sorted(map(tuple, published.collect())) == sorted(map(tuple, wanted.collect()))
+
+
+def _add_topic_records(spark, folder, events, first_offset):
+    rows = [(0, first_offset + i, None if e is None else bytearray(e.encode())) for i, e in enumerate(events)]
+    spark.createDataFrame(rows, "topic_partition int, record_offset long, record_value binary") \
+        .coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_events_decoded_once_give_the_same_surges(spark, scratch):
+    from surgeline.streaming.aggregator import run_aggregator
+
+    # Made-up records, some of them deliberately corrupted.
+    happy, unnamed = f'{{"user_id": "u", "emoji_type": "happy", "timestamp": {T}}}', f'{{"emoji_type": null, "timestamp": "{T + 1}"}}'
+    deliveries = [[happy, happy, None, "junk", f"{happy} junk", unnamed, '{"emoji_type": "happy", "timestamp": "soon"}'],
+                  [happy, unnamed, unnamed, '{"emoji_type": "sad", "timestamp": "2024-01-01T00:00:01.5Z"}']]
+    found = {}
+    for once in (False, True):
+        work = f"{scratch}/once-{once}"
+        for number, events in enumerate(deliveries, 1):  # the second run resumes the first one's checkpoints
+            _add_topic_records(spark, f"{work}/topic", events, 10 * number)
+            topic = spark.readStream.schema("topic_partition int, record_offset long, record_value binary").parquet(f"{work}/topic")
+            paths = run_aggregator(spark, topic, f"{work}/job", SurgeSettings(threshold=2), trigger=None,
+                                   close_at_end=number == len(deliveries), decode_once=once)
+        found[once] = sorted((r.key or "", r.value) for r in spark.read.parquet(paths["results"]).collect())
+    assert [key for key, _ in found[True]] == ["", "happy"]
+    assert found[True] == found[False]
+    decoded = spark.read.parquet(f"{scratch}/once-True/job/events")
+    assert decoded.count() == sum(map(len, deliveries))
+    assert decoded.columns == ["emoji_type", "event_time"]
