debug_surge_console: count the topic once and print the recorded view

Symptom: printing the running view and recording it used 895 JVM CPU seconds and 38 GC seconds for each GB of input.
Evidence: the same 1.92 million records were read, decoded and counted in two stages of 14 CPU seconds each, first for the console and then for the record.
Fix: the view is recorded first, and the console sink streams from that record, so what is returned is exactly what was printed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 472 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2643 -> 1345 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 1.31 GB, longest task 50 -> 45 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 871 -> 478 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.22 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -72,11 +72,12 @@ def published_results(spark: SparkSession, tables: str) -> DataFrame:
     return _read_results(spark, paths["results"])
 
 
-def _recorded_view(spark: SparkSession, tables: str) -> DataFrame:
+def _record_view(spark: SparkSession, tables: str) -> str:
+    """Record the running view; the folder that holds it."""
     work = work_area(spark, "running-view")
     surges = agg.topic_surge_stream(stream_table(spark, tables, "event_topic"))
     runner.await_done(agg.start_running_view(surges, f"{work}/view", f"{work}/checkpoint", trigger=None))
-    return spark.read.schema(VIEW_SCHEMA).parquet(f"{work}/view")
+    return f"{work}/view"
 
 
 def _largest_printed(view: DataFrame) -> DataFrame:
@@ -85,13 +86,12 @@ def _largest_printed(view: DataFrame) -> DataFrame:
 
 def running_surge_view(spark: SparkSession, tables: str) -> DataFrame:
     """Update-mode counts above the threshold, reduced to the largest per window and category."""
-    return _largest_printed(_recorded_view(spark, tables)).select(
-        "emoji_type", "window_start", "window_end", "count")
+    view = spark.read.schema(VIEW_SCHEMA).parquet(_record_view(spark, tables))
+    return _largest_printed(view).select("emoji_type", "window_start", "window_end", "count")
 
 
-def _print_surges(spark: SparkSession, tables: str) -> tuple[int, int]:
-    """Print the running view with the console sink; the number of rows printed and the sum of their counts."""
-    surges = agg.topic_surge_stream(stream_table(spark, tables, "event_topic"))
+def _print_surges(spark: SparkSession, surges: DataFrame) -> tuple[int, int]:
+    """Print a stream of surges with the console sink; the number of rows printed and the sum of their counts."""
     counted = surges.observe("printed", F.count(F.lit(1)).alias("rows"), F.sum("count").alias("total"))
     query = runner.await_done(agg.start_console(counted, work_area(spark, "console"), trigger=None))
     printed = [progress.observedMetrics["printed"] for progress in query.recentProgress if "printed" in progress.observedMetrics]
@@ -99,14 +99,20 @@ def _print_surges(spark: SparkSession, tables: str) -> tuple[int, int]:
 
 
 def console_surge_view(spark: SparkSession, tables: str) -> DataFrame:
-    """Print the running view, untruncated; the same view recorded, reduced to the largest count printed."""
-    _print_surges(spark, tables)
-    return _largest_printed(_recorded_view(spark, tables)).select(*RESULT_COLUMNS)
+    """Record the running view and print it, untruncated; the view reduced to the largest count printed.
+
+    The console streams from the recorded view, so the topic is decoded and
+    counted once and the result holds exactly what was printed.
+    """
+    view = _record_view(spark, tables)
+    _print_surges(spark, spark.readStream.schema(VIEW_SCHEMA).parquet(view))
+    return _largest_printed(spark.read.schema(VIEW_SCHEMA).parquet(view)).select(*RESULT_COLUMNS)
 
 
 def console_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Print the running view, untruncated; report rows printed and their count total."""
-    return spark.createDataFrame([_print_surges(spark, tables)], "rows long, total long")
+    surges = agg.topic_surge_stream(stream_table(spark, tables, "event_topic"))
+    return spark.createDataFrame([_print_surges(spark, surges)], "rows long, total long")
 
 
 def _publish(spark: SparkSession, tables: str, work: str) -> dict:

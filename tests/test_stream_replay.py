@@ -105,3 +105,19 @@ def test_events_decoded_once_give_the_same_surges(spark, scratch):
     decoded = spark.read.parquet(f"{scratch}/once-True/job/events")
     assert decoded.count() == sum(map(len, deliveries))
     assert decoded.columns == ["emoji_type", "event_time"]
+
+
+def test_console_prints_the_view_counted_once(spark, scratch, monkeypatch):
+    from surgeline.plans import jobs
+
+    # Made-up records; 221 of one category are a surge, 220 are none.
+    made = [f'{{"emoji_type": {name}, "timestamp": {T}}}' for name, n in [('"happy"', 221), ("null", 222), ('"sad"', 220)] for _ in range(n)]
+    _add_topic_records(spark, f"{scratch}/event_topic.parquet", [*made, None], 0)
+    read, printed = [], []
+    stream, show = jobs.stream_table, jobs._print_surges
+    monkeypatch.setattr(jobs, "stream_table", lambda *a, **k: read.append(a[2]) or stream(*a, **k))
+    monkeypatch.setattr(jobs, "_print_surges", lambda *a: printed.append(show(*a)) or printed[-1])
+    rows = jobs.console_surge_view(spark, scratch).collect()
+    assert sorted((r.emoji_type or "", r["count"]) for r in rows) == [("", 222), ("happy", 221)]
+    assert printed == [(2, 443)]
+    assert read == ["event_topic"]
