repeated_messages: shuffle only values that occur more than once

Symptom: finding values written more than once shuffled 148 MB for 0.03 GB of input.
Evidence: every value crossed the network twice, 71 MB to drop repeated rows and 77 MB to group by value, although only 19,097 of about 1.9 million values are in the result.
Fix: a first pass counts 64-bit checksums of the values, and only rows whose checksum occurs again go through the unchanged steps, which still compare all bytes. The checksums are written out first, so that the planner knows their size and broadcasts them only below its limit.
Effect: at 1 GB of input CPU 295 -> 216 s, shuffle 1.57 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.56 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 864 -> 735 s, shuffle 9.51 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 3.35 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 671 -> 570 MB; with hot keys, at 1 GB of input CPU 293 -> 220 s, shuffle 1.57 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.56 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from surgeline.config import SURGE_THRESHOLD, WINDOW_DURATION, work_area
+from surgeline.config import SURGE_THRESHOLD, WINDOW_DURATION, materialize, work_area
 from surgeline.functions.codec import decode_results, encode_results, is_json_object, utf8_text
 from surgeline.operators import windows as W
 from surgeline.sources.tables import decoded_topic, read_table, timed_topic
@@ -86,10 +86,20 @@ def repeated_values(spark: SparkSession, tables: str) -> DataFrame:
     """Values written as two or more records, with the broker time span of the copies.
 
     A record is a ``(topic_partition, record_offset)`` pair; rows repeated
-    with the same pair are one record.
+    with the same pair are one record.  Most values are written once, so only
+    rows whose value's checksum occurs again are shuffled with their values and
+    compared by their bytes.
     """
-    records = (_topic(spark, tables)
-               .select("topic_partition", "record_offset", "broker_time", "record_value")
+    rows = _topic(spark, tables).select("topic_partition", "record_offset", "broker_time", "record_value")
+    valued = rows.where(F.col("record_value").isNotNull())
+    checksum = F.xxhash64("record_value")
+    # Written out, so that the planner knows its size and broadcasts it only while it is small.
+    again = materialize(valued.groupBy(checksum.alias("checksum")).agg(F.count(F.lit(1)).alias("rows"))
+                        .where(F.col("rows") >= 2).select("checksum"), "repeated-checksums")
+    # Rows without a partition or offset are one record too, whatever their values.
+    placed = F.col("topic_partition").isNotNull() & F.col("record_offset").isNotNull()
+    records = (valued.where(placed).join(again, checksum == F.col("checksum"), "left_semi")
+               .unionByName(rows.where(~placed))
                .dropDuplicates(["topic_partition", "record_offset"]))
     return (records.where(F.col("record_value").isNotNull())
             .groupBy("record_value")
